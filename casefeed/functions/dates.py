@@ -7,6 +7,9 @@ on bad text: anything that is not a real calendar day becomes null.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -55,3 +58,33 @@ def parse_panel_date(text: Column) -> Column:
 def epoch_millis(day: Column) -> Column:
     """Milliseconds from 1970-01-01T00:00Z to the UTC midnight of a date (null stays null)."""
     return F.unix_date(day).cast("bigint") * F.lit(86_400_000)
+
+
+def _text_day(text: str | None, pattern: str, y: int, m: int, d: int, century: str = "") -> dt.date | None:
+    if text is None:
+        return None
+    found = re.fullmatch(pattern.strip("^$"), text, flags=re.ASCII)
+    if not found:
+        return None
+    try:
+        return dt.date(int(century + found.group(y)), int(found.group(m)), int(found.group(d)))
+    except ValueError:
+        return None
+
+
+def header_day_text(text: str | None) -> dt.date | None:
+    """Driver-side twin of `parse_header_day` for schema metadata (day headers)."""
+    return _text_day(text, _HEADER, 1, 2, 3)
+
+
+def panel_date_text(text: str | None) -> dt.date | None:
+    """Driver-side twin of `parse_panel_date` for schema metadata (day headers)."""
+    for found in (
+        header_day_text(text),
+        _text_day(text, _MDY2, 3, 1, 2, century="20"),
+        _text_day(text, _MDY4, 3, 1, 2),
+        _text_day(text, _ISO, 1, 2, 3),
+    ):
+        if found is not None:
+            return found
+    return None

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casefeed.functions.literals import string_array
 from casefeed.sources.feeds import WideFeed
 
 
 def header_array(headers) -> F.Column:
     """The day headers as one literal array (folded to a constant by the optimizer)."""
-    return F.array(*[F.lit(h) for h in headers])
+    return string_array(headers)
 
 
 def unpivot_series(feed: WideFeed, value_name: str = "value") -> DataFrame:

@@ -42,7 +42,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casefeed.functions.cleaning import UNDEFINED_PROVINCE, clean_country, clean_province
-from casefeed.functions.dates import parse_panel_date
+from casefeed.functions.dates import panel_date_text
+from casefeed.functions.literals import bigint_array, date_array, struct_array
 from casefeed.operators.alignment import align_cells_to_rows
 from casefeed.operators.increments import grouped_key_present, series_increments
 from casefeed.operators.numbering import number_within_groups, prefix_offsets
@@ -63,15 +64,8 @@ PANEL_COLUMNS = (
 
 
 def header_dates(spark: SparkSession, headers: Sequence[str]) -> list[dt.date | None]:
-    """Parse day headers with the panel's date rule (a tiny job over the header list)."""
-    frame = spark.createDataFrame([(i, h) for i, h in enumerate(headers)], "pos int, header string")
-    parsed = frame.select("pos", parse_panel_date(F.col("header")).alias("day")).collect()
-    by_pos = {row["pos"]: row["day"] for row in parsed}
-    return [by_pos[i] for i in range(len(headers))]
-
-
-def date_array(dates: Sequence[dt.date | None]) -> Column:
-    return F.array(*[F.lit(d) if d is not None else F.lit(None).cast("date") for d in dates])
+    """Parse day headers with the panel's date rule (schema metadata, parsed on the driver)."""
+    return [panel_date_text(h) for h in headers]
 
 
 @dataclass(frozen=True)
@@ -113,19 +107,13 @@ class _SlotTable:
         return _SlotTable(slots, before_matched, before_null)
 
     def literal(self) -> Column:
-        def one(s: dict) -> Column:
-            return F.struct(
-                *[F.lit(s[k]).alias(k) for k in ("i", "t", "j", "jp", "lastcur", "lastprev", "m")],
-                F.lit(s["nullrow"]).alias("nullrow"),
-                F.lit(s["a"]).cast("bigint").alias("a"),
-                F.lit(s["z"]).cast("bigint").alias("z"),
-            )
-
-        return F.array(*[one(s) for s in self.slots])
+        return struct_array(self.slots, _SLOT_TYPES)
 
 
-def _int_array(values: Sequence[int]) -> Column:
-    return F.array(*[F.lit(v).cast("bigint") for v in values])
+_SLOT_TYPES = {
+    "i": "int", "t": "int", "j": "int", "jp": "int", "lastcur": "int", "lastprev": "int",
+    "m": "int", "nullrow": "boolean", "a": "bigint", "z": "bigint",
+}
 
 
 def location_key(province: Column, country: Column, lat: Column, lon: Column) -> Column:
@@ -231,7 +219,7 @@ def panel_rows(
     n = F.col("n_days")
 
     def per_table(table: _SlotTable) -> Column:
-        return F.col("f") * F.get(_int_array(table.before_matched), n) + F.get(_int_array(table.before_null), n)
+        return F.col("f") * F.get(bigint_array(table.before_matched), n) + F.get(bigint_array(table.before_null), n)
 
     total = F.when(F.col("f").isNull(), n.cast("bigint")).otherwise(
         F.when(F.col("is_main"), per_table(main_slots)).otherwise(per_table(surplus_slots))

@@ -2,12 +2,14 @@
 
 Jobs that must cut lineage or keep state (stream checkpoints, merged tables,
 materialised numbering) write below the folder the cluster names in
-`spark.checkpoint.dir`. The library never invents that folder: it reads it
-from the session and fails with a clear message when it is missing.
+`spark.checkpoint.dir`. The library reads it from the session; on a cluster
+it fails with a clear message when it is missing, and only a local-mode
+session without one gets a fresh local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,9 +38,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         return folder.rstrip("/")
     folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
+            )
+        # A single-machine session has no shared storage to name: use a fresh local folder.
+        folder = tempfile.mkdtemp(prefix="casefeed-checkpoint-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")
 

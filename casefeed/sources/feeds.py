@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casefeed.functions.cleaning import MISSING_TOKENS, null_tokens
+from casefeed.functions.literals import sql_ident, sql_string
 
 # Identifier columns of a stored feed, in the order they lead the table.
 ID_COLUMNS: tuple[str, str, str, str] = ("province_state", "country_region", "lat", "lon")
@@ -40,7 +41,7 @@ class WideFeed:
 
 def quoted(name: str) -> Column:
     """Column reference that is safe for names holding '/', '.' or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(sql_ident(name))
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -48,27 +49,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _count_cell(name: str, dtype: T.DataType, tokens: Sequence[str]) -> Column:
-    """One day cell as bigint; fails the job on a count that is not a whole number."""
-    cell = quoted(name)
+def _count_cell(name: str, dtype: T.DataType, tokens: Sequence[str]) -> str:
+    """SQL for one day cell as bigint; fails the job on a count that is not a whole number."""
+    cell = sql_ident(name)
     if isinstance(dtype, T.LongType):
         return cell
     if isinstance(dtype, (T.IntegerType, T.ShortType, T.ByteType)):
-        return cell.cast("bigint")
-    fractional = F.raise_error(F.lit(f"count in column '{name}' is not a whole number"))
+        return f"CAST({cell} AS BIGINT)"
+    fractional = f"raise_error({sql_string(f'count in column {name!r} is not a whole number')})"
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
-        value = F.when(~F.isnan(cell), cell)
-        return F.when(value != F.floor(value), fractional).otherwise(value.cast("bigint"))
+        value = f"(CASE WHEN isnan({cell}) THEN NULL ELSE {cell} END)"
+        return f"(CASE WHEN {value} != floor({value}) THEN {fractional} ELSE CAST({value} AS BIGINT) END)"
     if isinstance(dtype, T.DecimalType):
-        return F.when(cell != F.floor(cell), fractional).otherwise(cell.cast("bigint"))
+        return f"(CASE WHEN {cell} != floor({cell}) THEN {fractional} ELSE CAST({cell} AS BIGINT) END)"
     if isinstance(dtype, T.StringType):
-        text = null_tokens(F.trim(cell), tokens)
-        number = text.try_cast("decimal(38,10)")
-        not_numeric = F.raise_error(F.lit(f"count in column '{name}' is not a number"))
+        token_list = ", ".join(sql_string(t) for t in tokens)
+        text = f"(CASE WHEN trim({cell}) IN ({token_list}) THEN NULL ELSE trim({cell}) END)"
+        number = f"try_cast({text} AS DECIMAL(38,10))"
+        not_numeric = f"raise_error({sql_string(f'count in column {name!r} is not a number')})"
         return (
-            F.when(text.isNotNull() & number.isNull(), not_numeric)
-            .when(number != F.floor(number), fractional)
-            .otherwise(number.cast("bigint"))
+            f"(CASE WHEN {text} IS NOT NULL AND {number} IS NULL THEN {not_numeric} "
+            f"WHEN {number} != floor({number}) THEN {fractional} "
+            f"ELSE CAST({number} AS BIGINT) END)"
         )
     raise TypeError(f"day column '{name}' has unsupported type {dtype.simpleString()}")
 
@@ -150,6 +152,7 @@ def scan_wide_feed(
     id_columns: Sequence[str] = ID_COLUMNS,
     missing_tokens: Sequence[str] = MISSING_TOKENS,
     options: dict[str, str] | None = None,
+    day_slice: slice | None = None,
 ) -> WideFeed:
     """Read one wide feed, checking its header and typing its cells.
 
@@ -159,6 +162,9 @@ def scan_wide_feed(
     a day. Text identifiers equal to a missing-value token become null; other
     text keeps its spaces and case. The job fails on a count that is not a
     whole number; header problems fail at once, naming the column.
+
+    `day_slice` keeps only some day columns (for example the last fourteen);
+    the others are then never read from storage.
     """
     raw = _reader(spark, fmt, options).load(path)
     columns = raw.columns
@@ -168,6 +174,10 @@ def scan_wide_feed(
     headers = tuple(c for c in columns if c not in set(id_columns))
     if not headers:
         raise ValueError(f"feed {path} has no day columns")
+    if day_slice is not None:
+        headers = headers[day_slice]
+        if not headers:
+            raise ValueError(f"feed {path} has no day columns in {day_slice}")
     types = {f.name: f.dataType for f in raw.schema.fields}
     prov, country, lat, lon = id_columns
     positioned = _with_row_position(raw, fmt)
@@ -177,11 +187,11 @@ def scan_wide_feed(
         null_tokens(quoted(country).cast("string"), missing_tokens).alias(ID_COLUMNS[1]),
         _coordinate(lat, types[lat], missing_tokens).alias(ID_COLUMNS[2]),
         _coordinate(lon, types[lon], missing_tokens).alias(ID_COLUMNS[3]),
-        F.array(*[_count_cell(h, types[h], missing_tokens) for h in headers]).alias("counts"),
+        F.expr("array(" + ", ".join(_count_cell(h, types[h], missing_tokens) for h in headers) + ")").alias("counts"),
     )
     return WideFeed(df=df, headers=headers)
 
 
-def scan_table(spark: SparkSession, tables_dir: str, name: str) -> WideFeed:
+def scan_table(spark: SparkSession, tables_dir: str, name: str, day_slice: slice | None = None) -> WideFeed:
     """Scan a named wide feed stored as parquet inside a folder of tables."""
-    return scan_wide_feed(spark, table_path(tables_dir, name))
+    return scan_wide_feed(spark, table_path(tables_dir, name), day_slice=day_slice)
