@@ -44,6 +44,7 @@ from pyspark.sql import functions as F
 from casefeed.functions.cleaning import UNDEFINED_PROVINCE, clean_country, clean_province
 from casefeed.functions.dates import panel_date_text
 from casefeed.functions.literals import bigint_array, date_array, struct_array
+from casefeed.plans import reference_sql as RS
 from casefeed.operators.alignment import align_cells_to_rows
 from casefeed.operators.increments import grouped_key_present, series_increments
 from casefeed.operators.numbering import number_within_groups, prefix_offsets
@@ -361,3 +362,34 @@ __all__ = [
     "recovered_join",
     "recovered_join_key",
 ]
+
+
+# Reference SQL (DuckDB) for tests: the same results computed cell by cell.
+DAILY_PANEL_SQL = f"WITH {RS.panel_cte()} SELECT {RS.PANEL_SELECT} FROM panel"
+
+CUMULATIVE_PANEL_SQL = f"""WITH {RS.panel_cte()}
+SELECT cell, rec_row, loc_id, p AS "Province/State", co AS "Country", lat AS latitude, lon AS longitude,
+       dt AS "Date", cv AS "Confirmed", dv AS "Deaths", rv AS "Recovered" FROM panel"""
+
+_RECOVERED_JOIN_CTE = f"""
+    c AS (SELECT loc_id, day_pos, {RS.clean_prov('province_state')} AS p, {RS.clean_country('country_region')} AS co,
+                 lat, lon, {RS.panel_date('header')} AS dt FROM {RS.cells('confirmed_wide')}),
+    r AS (SELECT rec_row, day_pos AS rec_day, {RS.clean_prov('province_state')} AS p, {RS.clean_country('country_region')} AS co,
+                 lat, lon, {RS.panel_date('header')} AS dt, value AS rv FROM {RS.cells('recovered_wide', 'rec_row')}),
+    j AS (SELECT c.loc_id, c.day_pos, r.rec_row, r.rec_day, r.rv FROM c LEFT JOIN r
+          ON c.p IS NOT DISTINCT FROM r.p AND c.co IS NOT DISTINCT FROM r.co AND c.lat IS NOT DISTINCT FROM r.lat
+             AND c.lon IS NOT DISTINCT FROM r.lon AND c.dt IS NOT DISTINCT FROM r.dt)"""
+
+RECOVERED_JOIN_SQL = f'WITH {_RECOVERED_JOIN_CTE} SELECT loc_id, day_pos, rec_row, rv AS "Recovered" FROM j'
+
+DENSE_ROW_KEY_SQL = f"""WITH {_RECOVERED_JOIN_CTE}
+SELECT loc_id, day_pos, rec_row, row_number() OVER (ORDER BY loc_id, day_pos, rec_row NULLS FIRST, rec_day) - 1 AS "Key" FROM j"""
+
+NEW_CASES_ONE_FEED_SQL = f"""WITH c AS (SELECT * FROM {RS.cells('confirmed_wide')})
+SELECT loc_id, day_pos, {RS.panel_date('header')} AS "Date",
+       coalesce(CASE WHEN {RS.clean_country('country_region')} IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+                     THEN value - lag(value) OVER (PARTITION BY loc_id ORDER BY day_pos) END, value) AS new_confirmed
+FROM c"""
+
+CLEAN_LOCATION_KEYS_SQL = f"""SELECT row_pos AS loc_id, {RS.clean_prov('province_state')} AS "Province/State",
+       {RS.clean_country('country_region')} AS "Country", lat AS latitude, lon AS longitude FROM {RS.rows('confirmed_wide')}"""

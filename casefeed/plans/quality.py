@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from casefeed.functions.cleaning import null_tokens
 from casefeed.functions.dates import panel_date_text, parse_header_day
+from casefeed.plans import reference_sql as RS
 from casefeed.plans.panel import location_key
 from casefeed.sources.feeds import WideFeed
 
@@ -187,3 +188,46 @@ def near_coordinate_matches(confirmed: WideFeed, recovered: WideFeed, tolerance:
     return pairs.filter((F.abs(lat_diff) <= tolerance) & (F.abs(lon_diff) <= tolerance)).select(
         "rec_row", "conf_row", lat_diff.alias("lat_diff"), lon_diff.alias("long_diff")
     )
+
+
+# Reference SQL (DuckDB) for tests.
+DAY_COLUMNS_SQL = f"""SELECT CAST(ordinal_position - 5 AS INTEGER) AS day_pos, column_name AS header, {RS.header_day('column_name')} AS day
+FROM information_schema.columns WHERE table_name = 'confirmed_next' AND ordinal_position > 4"""
+
+HEADER_CHANGES_SQL = """WITH a AS (SELECT column_name AS header, CAST(ordinal_position - 5 AS INTEGER) AS old_pos
+            FROM information_schema.columns WHERE table_name = 'confirmed_wide' AND ordinal_position > 4),
+    b AS (SELECT column_name AS header, CAST(ordinal_position - 5 AS INTEGER) AS new_pos
+            FROM information_schema.columns WHERE table_name = 'confirmed_next' AND ordinal_position > 4)
+SELECT coalesce(a.header, b.header) AS header, old_pos, new_pos,
+       CASE WHEN old_pos IS NULL THEN 'added' WHEN new_pos IS NULL THEN 'removed' ELSE 'kept' END AS status
+FROM a FULL JOIN b ON a.header = b.header"""
+
+ALIGNMENT_CHECK_SQL = f"""WITH a AS {RS.rows('confirmed_wide')}, b AS {RS.rows('deaths_wide')},
+    h AS (SELECT (SELECT list(column_name ORDER BY ordinal_position) FROM information_schema.columns
+                  WHERE table_name = 'confirmed_wide' AND ordinal_position > 4)
+               = (SELECT list(column_name ORDER BY ordinal_position) FROM information_schema.columns
+                  WHERE table_name = 'deaths_wide' AND ordinal_position > 4) AS same_days)
+SELECT coalesce(a.row_pos, b.row_pos) AS row_pos, a.row_pos IS NOT NULL AS conf_present, b.row_pos IS NOT NULL AS death_present,
+       coalesce(a.row_pos IS NOT NULL AND b.row_pos IS NOT NULL
+                AND a.province_state IS NOT DISTINCT FROM b.province_state AND a.country_region IS NOT DISTINCT FROM b.country_region
+                AND a.lat IS NOT DISTINCT FROM b.lat AND a.lon IS NOT DISTINCT FROM b.lon, false) AS same_location,
+       h.same_days
+FROM a FULL JOIN b ON a.row_pos = b.row_pos, h"""
+
+_CLEANED = """(SELECT row_pos AS "row", {p} AS p, {c} AS co, lat, lon FROM {rows})"""
+_UNMATCHED_CTE = f"""c AS {_CLEANED.format(p=RS.clean_prov('province_state'), c=RS.clean_country('country_region'), rows=RS.rows('confirmed_wide'))},
+    r AS {_CLEANED.format(p=RS.clean_prov('province_state'), c=RS.clean_country('country_region'), rows=RS.rows('recovered_wide'))},
+    u AS (SELECT 'confirmed_only' AS side, * FROM c WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.p IS NOT DISTINCT FROM c.p
+              AND r.co IS NOT DISTINCT FROM c.co AND r.lat IS NOT DISTINCT FROM c.lat AND r.lon IS NOT DISTINCT FROM c.lon)
+          UNION ALL
+          SELECT 'recovered_only' AS side, * FROM r WHERE NOT EXISTS (SELECT 1 FROM c WHERE r.p IS NOT DISTINCT FROM c.p
+              AND r.co IS NOT DISTINCT FROM c.co AND r.lat IS NOT DISTINCT FROM c.lat AND r.lon IS NOT DISTINCT FROM c.lon))"""
+
+UNMATCHED_LOCATIONS_SQL = f"""WITH {_UNMATCHED_CTE}
+SELECT side, "row", p AS "Province/State", co AS "Country", lat AS latitude, lon AS longitude FROM u"""
+
+NEAR_COORDINATE_MATCHES_SQL = f"""WITH {_UNMATCHED_CTE}
+SELECT u."row" AS rec_row, c."row" AS conf_row, u.lat - c.lat AS lat_diff, u.lon - c.lon AS long_diff
+FROM u JOIN c ON u.p IS NOT DISTINCT FROM c.p AND u.co IS NOT DISTINCT FROM c.co
+WHERE u.side = 'recovered_only' AND u.lat IS NOT NULL AND u.lon IS NOT NULL AND c.lat IS NOT NULL AND c.lon IS NOT NULL
+  AND abs(u.lat - c.lat) <= 0.001 AND abs(u.lon - c.lon) <= 0.001"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from casefeed.functions.cleaning import clean_country
 from casefeed.functions.literals import date_array
 from casefeed.operators.keys import null_safe_join
+from casefeed.plans import reference_sql as RS
 from casefeed.plans.panel import header_dates
 from casefeed.sources.feeds import WideFeed
 
@@ -105,3 +106,41 @@ def panel_checksums(panel: DataFrame) -> DataFrame:
         F.coalesce(F.sum("Recovered"), F.lit(0)).alias("sum_recovered"),
         F.max("Key").alias("max_key"),
     )
+
+
+# Reference SQL (DuckDB) for tests.
+PANEL_CHECKSUMS_SQL = f"""WITH {RS.panel_cte()}, dp AS (SELECT {RS.PANEL_SELECT} FROM panel)
+SELECT count(*) AS rows, count(*) FILTER (WHERE "Confirmed" < 0) AS negative_confirmed,
+       count(*) FILTER (WHERE "Recovered" IS NULL) AS null_recovered, count(*) FILTER (WHERE latitude IS NULL) AS null_latitude,
+       coalesce(sum("Confirmed"), 0) AS sum_confirmed, coalesce(sum("Deaths"), 0) AS sum_deaths,
+       coalesce(sum("Recovered"), 0) AS sum_recovered, max("Key") AS max_key FROM dp"""
+
+COUNTRY_DAILY_TOTALS_SQL = f"""WITH {RS.panel_cte()}, dp AS (SELECT {RS.PANEL_SELECT} FROM panel)
+SELECT "Country", "Date", count(*) AS rows, sum("Confirmed") AS "Confirmed", sum("Deaths") AS "Deaths",
+       sum("Recovered") AS "Recovered" FROM dp GROUP BY "Country", "Date\""""
+
+WEEKLY_LOCATION_TOTALS_SQL = f"""WITH {RS.panel_cte()}, dp AS (SELECT {RS.PANEL_SELECT} FROM panel)
+SELECT loc_id, CAST(date_trunc('week', "Date") AS DATE) AS week_start, count(*) AS days, sum("Confirmed") AS "Confirmed",
+       sum("Deaths") AS "Deaths", sum("Recovered") AS "Recovered"
+FROM dp WHERE loc_id IS NOT NULL AND "Date" IS NOT NULL GROUP BY loc_id, week_start"""
+
+ACTIVE_CASES_SQL = f"""WITH {RS.panel_cte()}
+SELECT cell, rec_row, loc_id, dt AS "Date", cv - dv - rv AS active FROM panel"""
+
+
+def _country_sums(table: str, name: str) -> str:
+    return f"""(SELECT {RS.clean_country('country_region')} AS "Country", {RS.panel_date('header')} AS "Date", sum(value) AS {name}
+        FROM {RS.cells(table)} GROUP BY ALL)"""
+
+
+COUNTRY_CUMULATIVE_SERIES_SQL = f"""WITH a AS {_country_sums('confirmed_wide', 'confirmed')}, b AS {_country_sums('deaths_wide', 'deaths')},
+    l AS (SELECT {RS.clean_country('country_region')} AS "Country", count(*) AS locations FROM confirmed_wide GROUP BY ALL),
+    ab AS (SELECT coalesce(a."Country", b."Country") AS "Country", coalesce(a."Date", b."Date") AS "Date", a.confirmed, b.deaths
+           FROM a FULL JOIN b ON a."Country" IS NOT DISTINCT FROM b."Country" AND a."Date" IS NOT DISTINCT FROM b."Date")
+SELECT ab."Country", ab."Date", ab.confirmed, ab.deaths, coalesce(l.locations, 0) AS locations
+FROM ab LEFT JOIN l ON ab."Country" IS NOT DISTINCT FROM l."Country\""""
+
+TOP_COUNTRIES_LATEST_SQL = f"""WITH c AS (SELECT * FROM {RS.cells('confirmed_wide')} WHERE day_pos = {RS.day_count('confirmed_wide')} - 1),
+    t AS (SELECT {RS.clean_country('country_region')} AS "Country", coalesce(sum(value), 0) AS total FROM c GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, "Country" COLLATE "binary") AS INTEGER) AS rank, "Country", total
+FROM t WHERE "Country" IS NOT NULL ORDER BY total DESC, "Country" COLLATE "binary" LIMIT 10"""

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from casefeed.functions.cleaning import clean_country
 from casefeed.functions.literals import date_array, string_array
 from casefeed.operators.increments import grouped_key_present, series_diff, series_increments
+from casefeed.plans import reference_sql as RS
 from casefeed.plans.panel import header_dates
 from casefeed.sources.feeds import WideFeed
 
@@ -162,6 +163,31 @@ def monotone_repair(feed: WideFeed) -> DataFrame:
     ).select("loc_id", F.col("cells.day_pos").cast("int").alias("day_pos"), F.col("cells.value").alias("value"), "fitted")
 
 
+def ols_slope(points: Column) -> Column:
+    """Least-squares slope of y on t over an array of (t, y) structs, centred for accuracy; null below 3 points."""
+
+    def fit(pts: Column) -> Column:
+        n = F.size(pts).cast("double")
+        t_mean = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + p["t"]) / n
+        y_mean = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + p["y"]) / n
+
+        def centred(tm: Column, ym: Column) -> Column:
+            sxy = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + (p["t"] - tm) * (p["y"] - ym))
+            sxx = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + (p["t"] - tm) * (p["t"] - tm))
+            return F.when(sxx != 0, sxy / sxx)
+
+        return F.when(F.size(pts) >= 3, let(F.struct(t_mean.alias("t"), y_mean.alias("y")), lambda m: centred(m["t"], m["y"])))
+
+    return let(points, fit)
+
+
+def _log_points(values: Column) -> Column:
+    return F.filter(
+        F.transform(values, lambda v, t: F.struct(t.cast("double").alias("t"), F.log1p(v.cast("double")).alias("y"))),
+        lambda p: p["y"].isNotNull(),
+    )
+
+
 def growth_rate_fit(feed: WideFeed, window: int = 14) -> DataFrame:
     """Least-squares slope of ln(1 + total) over the last `window` days, and the doubling time.
 
@@ -169,31 +195,9 @@ def growth_rate_fit(feed: WideFeed, window: int = 14) -> DataFrame:
     columns are then read.
     """
     last = F.slice("counts", -window, window) if feed.days > window else F.col("counts")
-    points = F.filter(
-        F.transform(last, lambda v, t: F.struct(t.cast("double").alias("t"), F.log1p(v.cast("double")).alias("y"))),
-        lambda p: p["y"].isNotNull(),
-    )
-    zero = F.struct(*[F.lit(0.0).alias(k) for k in ("n", "st", "sy", "stt", "sty")])
-    sums = F.aggregate(
-        points,
-        zero,
-        lambda acc, p: F.struct(
-            (acc["n"] + 1).alias("n"),
-            (acc["st"] + p["t"]).alias("st"),
-            (acc["sy"] + p["y"]).alias("sy"),
-            (acc["stt"] + p["t"] * p["t"]).alias("stt"),
-            (acc["sty"] + p["t"] * p["y"]).alias("sty"),
-        ),
-    )
-    s = feed.df.select(F.col("row_pos").alias("loc_id"), sums.alias("s"))
-    n = F.col("s.n")
-    denom = n * F.col("s.stt") - F.col("s.st") * F.col("s.st")
-    rate = F.when((n >= 3) & (denom != 0), (n * F.col("s.sty") - F.col("s.st") * F.col("s.sy")) / denom)
-    return s.select(
-        "loc_id",
-        n.cast("int").alias("n_points"),
-        rate.alias("rate"),
-    ).withColumn("doubling_days", F.when(F.col("rate") > 0, F.log(F.lit(2.0)) / F.col("rate")))
+    per_row = feed.df.select(F.col("row_pos").alias("loc_id"), _log_points(last).alias("pts"))
+    fitted = per_row.select("loc_id", F.size("pts").cast("int").alias("n_points"), ols_slope(F.col("pts")).alias("rate"))
+    return fitted.withColumn("doubling_days", F.when(F.col("rate") > 0, F.log(F.lit(2.0)) / F.col("rate")))
 
 
 def forecast_new_cases(
@@ -224,22 +228,8 @@ def forecast_new_cases(
         F.transform("m", lambda v, t: F.struct(t.cast("double").alias("t"), F.log1p(F.greatest(v, F.lit(0.0))).alias("y"))),
         lambda p: p["y"].isNotNull(),
     )
-    zero = F.struct(*[F.lit(0.0).alias(k) for k in ("n", "st", "sy", "stt", "sty")])
-    sums = F.aggregate(
-        points,
-        zero,
-        lambda acc, p: F.struct(
-            (acc["n"] + 1).alias("n"),
-            (acc["st"] + p["t"]).alias("st"),
-            (acc["sy"] + p["y"]).alias("sy"),
-            (acc["stt"] + p["t"] * p["t"]).alias("stt"),
-            (acc["sty"] + p["t"] * p["y"]).alias("sty"),
-        ),
-    )
-    fitted = smoothed.withColumn("s", sums).withColumn("level", F.log1p(F.greatest(F.try_element_at(F.col("m"), F.lit(-1)), F.lit(0.0))))
-    n = F.col("s.n")
-    denom = n * F.col("s.stt") - F.col("s.st") * F.col("s.st")
-    slope = F.coalesce(F.when((n >= 3) & (denom != 0), (n * F.col("s.sty") - F.col("s.st") * F.col("s.sy")) / denom), F.lit(0.0))
+    fitted = smoothed.withColumn("level", F.log1p(F.greatest(F.try_element_at(F.col("m"), F.lit(-1)), F.lit(0.0))))
+    slope = F.coalesce(ols_slope(points), F.lit(0.0))
     steps = [sum(damping**k for k in range(1, h + 1)) for h in range(1, horizon + 1)]
     ahead = F.explode(
         F.arrays_zip(F.sequence(F.lit(1), F.lit(horizon)).alias("horizon"), F.array(*[F.lit(x) for x in steps]).alias("step"))
@@ -316,3 +306,66 @@ def stalled_series(feed: WideFeed) -> DataFrame:
         (F.lit(days - 1) - anchor).cast("int").alias("flat_days"),
         F.try_element_at(nn, F.lit(-1))["v"].alias("final_value"),
     )
+
+
+# Reference SQL (DuckDB) for tests.
+def _in_group_sql() -> str:
+    return f"{RS.clean_country('country_region')} IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL"
+
+
+GROUPED_DIFF_SQL = f"""SELECT rec_row, day_pos,
+    CASE WHEN {_in_group_sql()} THEN value - lag(value) OVER (PARTITION BY rec_row ORDER BY day_pos) END AS diff
+FROM {RS.cells('recovered_wide', 'rec_row')}"""
+
+RECOVERED_DAILY_SQL = f"""SELECT rec_row, day_pos, {RS.panel_date('header')} AS "Date",
+    coalesce(CASE WHEN {_in_group_sql()} THEN value - lag(value) OVER (PARTITION BY rec_row ORDER BY day_pos) END, value) AS new_recovered
+FROM {RS.cells('recovered_wide', 'rec_row')}"""
+
+_NEW_CASES = f"""nc AS (SELECT loc_id, day_pos, {RS.panel_date('header')} AS "Date",
+    coalesce(CASE WHEN {_in_group_sql()} THEN value - lag(value) OVER (PARTITION BY loc_id ORDER BY day_pos) END, value) AS x
+    FROM {RS.cells('confirmed_wide')})"""
+
+ROLLING_AVERAGE_7D_SQL = f"""WITH {_NEW_CASES}
+SELECT loc_id, day_pos, "Date", x AS new_confirmed, avg(x) OVER w AS avg_7d, CAST(count(x) OVER w AS INTEGER) AS days_used
+FROM nc WINDOW w AS (PARTITION BY loc_id ORDER BY day_pos ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+INCREMENT_OUTLIERS_SQL = f"""WITH {_NEW_CASES},
+    m AS (SELECT loc_id, median(x) AS med FROM nc WHERE x IS NOT NULL GROUP BY loc_id),
+    a AS (SELECT nc.loc_id, median(abs(nc.x - m.med)) AS mad FROM nc JOIN m USING (loc_id) WHERE x IS NOT NULL GROUP BY nc.loc_id),
+    s AS (SELECT nc.loc_id, nc.day_pos, nc.x AS new_confirmed, CAST(m.med AS DOUBLE) AS median, CAST(a.mad AS DOUBLE) AS mad,
+                 abs(nc.x - m.med) / (1.4826 * a.mad) AS score
+          FROM nc JOIN m USING (loc_id) JOIN a USING (loc_id) WHERE a.mad > 0 AND nc.x IS NOT NULL)
+SELECT * FROM s WHERE score > 5"""
+
+GROWTH_RATE_FIT_SQL = f"""WITH c AS (SELECT * FROM {RS.cells('confirmed_wide')}),
+    pts AS (SELECT loc_id, CAST(day_pos - ({RS.day_count('confirmed_wide')} - 14) AS DOUBLE) AS t, ln(1 + value) AS y
+            FROM c WHERE day_pos >= {RS.day_count('confirmed_wide')} - 14),
+    f AS (SELECT loc_id, CAST(count(y) AS INTEGER) AS n_points,
+                 CASE WHEN count(y) >= 3 THEN regr_slope(y, t) END AS rate FROM pts GROUP BY loc_id)
+SELECT loc_id, n_points, rate, CASE WHEN rate > 0 THEN ln(2) / rate END AS doubling_days FROM f"""
+
+
+def _revisions(table: str, feed: str) -> str:
+    return f"""SELECT '{feed}' AS feed, loc_id, day_pos, header, prev AS prev_value, value,
+        coalesce(NOT (later >= prev), true) AS lasting FROM (
+        SELECT *, lag(value) OVER (PARTITION BY loc_id ORDER BY day_pos) AS prev,
+               max(value) OVER (PARTITION BY loc_id ORDER BY day_pos ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later
+        FROM {RS.cells(table)}) WHERE value < prev"""
+
+
+DOWNWARD_REVISIONS_SQL = f"{_revisions('confirmed_wide', 'confirmed')} UNION ALL {_revisions('deaths_wide', 'deaths')}"
+
+ZERO_RESETS_SQL = f"""WITH c AS (SELECT * FROM {RS.cells('recovered_wide', 'rec_row')}),
+    p AS (SELECT rec_row, min(day_pos) FILTER (WHERE value > 0) AS p0 FROM c GROUP BY rec_row),
+    r AS (SELECT c.rec_row, min(c.day_pos) AS reset_pos FROM c JOIN p USING (rec_row) WHERE c.value = 0 AND c.day_pos > p.p0 GROUP BY c.rec_row)
+SELECT r.rec_row, r.reset_pos,
+    arg_max(c.value, c.day_pos) FILTER (WHERE c.value > 0 AND c.day_pos < r.reset_pos) AS last_positive,
+    bool_and(c.value IS NULL OR c.value = 0) FILTER (WHERE c.day_pos >= r.reset_pos) AS stays_zero
+FROM r JOIN c USING (rec_row) GROUP BY r.rec_row, r.reset_pos"""
+
+STALLED_SERIES_SQL = f"""WITH c AS (SELECT rec_row, day_pos, value FROM {RS.cells('recovered_wide', 'rec_row')} WHERE value IS NOT NULL),
+    l AS (SELECT *, lag(value) OVER (PARTITION BY rec_row ORDER BY day_pos) AS prev FROM c),
+    g AS (SELECT rec_row, CAST(max(day_pos) FILTER (WHERE value > prev) AS INTEGER) AS last_rise_pos,
+                 min(day_pos) AS first_pos, arg_max(value, day_pos) AS final_value FROM l GROUP BY rec_row)
+SELECT rec_row, last_rise_pos, CAST({RS.day_count('recovered_wide')} - 1 - coalesce(last_rise_pos, first_pos) AS INTEGER) AS flat_days,
+       final_value FROM g"""
