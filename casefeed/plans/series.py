@@ -164,19 +164,32 @@ def monotone_repair(feed: WideFeed) -> DataFrame:
 
 
 def ols_slope(points: Column) -> Column:
-    """Least-squares slope of y on t over an array of (t, y) structs, centred for accuracy; null below 3 points."""
+    """Least-squares slope of y on t over an array of (t, y) structs; null below 3 points.
+
+    t holds small whole numbers, so the t sums are exact; y is shifted by its
+    first value, so a constant series gives a slope of exactly zero.
+    """
 
     def fit(pts: Column) -> Column:
         n = F.size(pts).cast("double")
-        t_mean = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + p["t"]) / n
-        y_mean = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + p["y"]) / n
+        y0 = F.get(pts, 0)["y"]
+        zero = F.struct(*[F.lit(0.0).alias(k) for k in ("st", "sy", "stt", "sty")])
+        sums = F.aggregate(
+            pts,
+            zero,
+            lambda acc, p: F.struct(
+                (acc["st"] + p["t"]).alias("st"),
+                (acc["sy"] + (p["y"] - y0)).alias("sy"),
+                (acc["stt"] + p["t"] * p["t"]).alias("stt"),
+                (acc["sty"] + p["t"] * (p["y"] - y0)).alias("sty"),
+            ),
+        )
 
-        def centred(tm: Column, ym: Column) -> Column:
-            sxy = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + (p["t"] - tm) * (p["y"] - ym))
-            sxx = F.aggregate(pts, F.lit(0.0), lambda acc, p: acc + (p["t"] - tm) * (p["t"] - tm))
-            return F.when(sxx != 0, sxy / sxx)
+        def slope(s: Column) -> Column:
+            denom = n * s["stt"] - s["st"] * s["st"]
+            return F.when(denom != 0, (n * s["sty"] - s["st"] * s["sy"]) / denom)
 
-        return F.when(F.size(pts) >= 3, let(F.struct(t_mean.alias("t"), y_mean.alias("y")), lambda m: centred(m["t"], m["y"])))
+        return F.when(F.size(pts) >= 3, let(sums, slope))
 
     return let(points, fit)
 
