@@ -214,14 +214,16 @@ def growth_rate_fit(feed: WideFeed, window: int = 14) -> DataFrame:
 
 
 def forecast_new_cases(
-    spark: SparkSession, feed: WideFeed, horizon: int = 14, fit_days: int = 14, damping: float = 0.9
+    spark: SparkSession, feed: WideFeed, horizon: int = 14, fit_days: int = 14, damping: float = 0.95
 ) -> DataFrame:
     """Damped log-linear forecast of daily new cases per location.
 
-    The seven-day mean of increments is fitted on its last `fit_days` values
-    as ln(1 + mean) against time; the forecast continues from the last mean
-    with a slope that fades by `damping` per day, never below zero. Pass a
-    feed scanned with the last fit_days + 7 day columns or more.
+    The trailing seven-day mean of the increments is fitted over its last
+    `fit_days` values as ln(1 + mean) against time. A trailing mean describes
+    the day three days before its end, so the forecast starts from the fitted
+    line three days on and continues with a slope that fades by `damping` per
+    day, never below zero. Pass a feed scanned with at least fit_days + 7
+    day columns.
     """
     dates = header_dates(spark, feed.headers)
     last_date = dates[-1]
@@ -241,13 +243,17 @@ def forecast_new_cases(
         F.transform("m", lambda v, t: F.struct(t.cast("double").alias("t"), F.log1p(F.greatest(v, F.lit(0.0))).alias("y"))),
         lambda p: p["y"].isNotNull(),
     )
-    fitted = smoothed.withColumn("level", F.log1p(F.greatest(F.try_element_at(F.col("m"), F.lit(-1)), F.lit(0.0))))
-    slope = F.coalesce(ols_slope(points), F.lit(0.0))
+    fitted = smoothed.select("loc_id", points.alias("pts")).withColumn("slope", F.coalesce(ols_slope(F.col("pts")), F.lit(0.0)))
+    n = F.size("pts").cast("double")
+    t_mean = F.aggregate("pts", F.lit(0.0), lambda acc, p: acc + p["t"]) / n
+    y_mean = F.aggregate("pts", F.lit(0.0), lambda acc, p: acc + p["y"]) / n
+    last_t = F.lit(float(min(fit_days, feed.days) - 1))
+    level = F.when(F.size("pts") > 0, y_mean + F.col("slope") * (last_t - t_mean + F.lit(3.0)))
     steps = [sum(damping**k for k in range(1, h + 1)) for h in range(1, horizon + 1)]
     ahead = F.explode(
         F.arrays_zip(F.sequence(F.lit(1), F.lit(horizon)).alias("horizon"), F.array(*[F.lit(x) for x in steps]).alias("step"))
     )
-    out = fitted.select("loc_id", "level", slope.alias("slope"), ahead.alias("h"))
+    out = fitted.select("loc_id", level.alias("level"), "slope", ahead.alias("h"))
     start = F.lit(last_date) if last_date is not None else F.lit(None).cast("date")
     return out.select(
         "loc_id",
