@@ -23,6 +23,7 @@ from casefeed.plans import snapshots as N
 from casefeed.session import work_folder
 from casefeed.sinks import records as W
 from casefeed.sources.feeds import ID_COLUMNS, WideFeed, read_feed_headers, scan_table, table_path
+from casefeed.sources.feeds import scan_wide_feed as read_wide_feed
 from casefeed.sources.reports import read_reports
 from casefeed.streaming import reports as SR
 from casefeed.streaming.tables import merge_into_series, read_table
@@ -40,11 +41,9 @@ def _feed(spark: SparkSession, tables: str, name: str, **kw) -> WideFeed:
     return scan_table(spark, tables, name, **kw)
 
 
-def _stored(spark: SparkSession, tables: str, name: str) -> WideFeed:
+def _stored(spark: SparkSession, tables: str, name: str, day_slice: slice | None = None) -> WideFeed:
     """A feed with identifiers exactly as stored (no missing-token cleaning)."""
-    from casefeed.sources.feeds import scan_wide_feed
-
-    return scan_wide_feed(spark, table_path(tables, name), missing_tokens=())
+    return read_wide_feed(spark, table_path(tables, name), missing_tokens=(), day_slice=day_slice)
 
 
 def _reports(spark: SparkSession, tables: str) -> DataFrame:
@@ -302,7 +301,12 @@ def _latest(spark: SparkSession, tables: str) -> DataFrame:
 
 def live_increments(spark: SparkSession, tables: str) -> DataFrame:
     """New counts per location, feed and reported day from the live reports and the base feeds."""
-    bases = {"confirmed": _stored(spark, tables, CONFIRMED), "deaths": _stored(spark, tables, DEATHS), "recovered": _stored(spark, tables, RECOVERED)}
+    last = slice(-1, None)
+    bases = {
+        "confirmed": _stored(spark, tables, CONFIRMED, last),
+        "deaths": _stored(spark, tables, DEATHS, last),
+        "recovered": _stored(spark, tables, RECOVERED, last),
+    }
     return R.live_increments(spark, _latest(spark, tables), bases)
 
 

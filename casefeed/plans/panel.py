@@ -150,11 +150,16 @@ def panel_rows(
         "lon",
         F.col("counts").alias("C"),
     )
+    # Deaths cells beyond the confirmed cells only exist when deaths has more cells;
+    # row counts come from file metadata.
+    surplus_possible = deaths is not None and deaths.df.count() * deaths.days > confirmed.df.count() * days
     if deaths is not None:
-        rows = conf.join(align_cells_to_rows(deaths, days).withColumnRenamed("cells", "Dv"), "row_ix", "full")
+        aligned = align_cells_to_rows(deaths, days).withColumnRenamed("cells", "Dv")
+        rows = conf.join(aligned, "row_ix", "full" if surplus_possible else "left")
     else:
         rows = conf.withColumn("Dv", F.lit(None).cast("array<bigint>"))
     is_main = F.col("C").isNotNull()
+    key = location_key(F.col("province_state"), F.col("country_region"), F.col("lat"), F.col("lon"))
     rows = rows.select(
         "row_ix",
         is_main.alias("is_main"),
@@ -164,11 +169,16 @@ def panel_rows(
         "lon",
         clean_province(F.col("province_state")).alias("prov_c"),
         clean_country(F.col("country_region")).alias("country_c"),
-        location_key(F.col("province_state"), F.col("country_region"), F.col("lat"), F.col("lon")).alias("key"),
+        key.alias("key"),
         "C",
         "Dv",
         F.when(is_main, F.lit(days)).otherwise(F.size("Dv")).alias("n_days"),
     )
+    # Slim per-row facts (no series arrays), read from the identifier columns only.
+    slim = conf.select("row_ix", key.alias("key"), F.lit(True).alias("is_main"), F.lit(days).alias("n_days"))
+    if surplus_possible:
+        extra = rows.filter(~F.col("is_main")).select("row_ix", "key", "is_main", "n_days")
+        slim = slim.unionByName(extra)
 
     if recovered is not None:
         rec_dates = header_dates(spark, recovered.headers)
@@ -186,33 +196,32 @@ def panel_rows(
             location_key(F.col("province_state"), F.col("country_region"), F.col("lat"), F.col("lon")).alias("key"),
             F.col("counts").alias("R"),
         )
-        wanted = rows.select("row_ix", "key", "is_main")
-        if not surplus_map[0]:
-            wanted = wanted.filter("is_main")
+        wanted = slim if surplus_map[0] else slim.filter("is_main")
         matches = wanted.join(rec.select("rec_row", "key"), "key").select("row_ix", "rec_row")
         ranked = number_within_groups(matches, ["row_ix"], "rec_row", "k")
         fanout = matches.groupBy("row_ix").agg(F.count(F.lit(1)).alias("f"))
         pairs = ranked.join(fanout, "row_ix")
-        single = pairs.filter("f = 1").withColumn("prev_rec_row", F.col("rec_row"))
-        multi = (
-            pairs.filter("f > 1")
-            .withColumn("pk", F.when(F.col("k") > 0, F.col("k") - 1).otherwise(F.col("f") - 1))
-            .join(ranked.select("row_ix", F.col("k").alias("pk"), F.col("rec_row").alias("prev_rec_row")), ["row_ix", "pk"])
-            .drop("pk")
+        # The match before each match (the last one for the first), whose series the increments need.
+        before = pairs.select(
+            "row_ix", F.col("k").alias("pk"), F.col("rec_row").alias("prev_rec_row")
         )
+        pk = F.when(F.col("k") > 0, F.col("k") - 1).otherwise(F.col("f") - 1)
+        # Small (one row per match): materialised once so the branches below do not recompute it.
+        pairs = pairs.withColumn("pk", pk).join(before, ["row_ix", "pk"]).drop("pk").checkpoint(eager=True)
+        fanout = pairs.groupBy("row_ix").agg(F.max("f").alias("f"))
         rec_arrays = rec.select("rec_row", "R")
         prev_arrays = rec.select(F.col("rec_row").alias("prev_rec_row"), F.col("R").alias("P"))
-        with_single = single.join(rec_arrays, "rec_row").withColumn("P", F.col("R"))
-        with_multi = multi.join(rec_arrays, "rec_row").join(prev_arrays, "prev_rec_row")
+        with_single = pairs.filter("f = 1").join(rec_arrays, "rec_row").withColumn("P", F.col("R"))
+        with_multi = pairs.filter("f > 1").join(rec_arrays, "rec_row").join(prev_arrays, "prev_rec_row")
         matched_pairs = with_single.unionByName(with_multi).drop("prev_rec_row")
         matched = rows.join(matched_pairs, "row_ix")
-        unmatched = rows.join(matches.select("row_ix"), "row_ix", "left_anti")
+        unmatched = rows.join(fanout.select("row_ix"), "row_ix", "left_anti")
     else:
         fanout = None
         matched = None
         unmatched = rows
 
-    totals = rows.select("row_ix", "is_main", "n_days")
+    totals = slim.select("row_ix", "is_main", "n_days")
     if fanout is not None:
         totals = totals.join(fanout, "row_ix", "left")
     else:
@@ -225,7 +234,11 @@ def panel_rows(
     total = F.when(F.col("f").isNull(), n.cast("bigint")).otherwise(
         F.when(F.col("is_main"), per_table(main_slots)).otherwise(per_table(surplus_slots))
     )
-    base = prefix_offsets(totals.select("row_ix", total.alias("total")), "row_ix", "total", "base").select("row_ix", "base")
+    base = (
+        prefix_offsets(totals.select("row_ix", total.alias("total")), "row_ix", "total", "base")
+        .select("row_ix", "base")
+        .checkpoint(eager=True)
+    )
 
     dates = date_array(conf_dates)
 

@@ -42,30 +42,33 @@ def daily_increments(spark: SparkSession, feed: WideFeed, row_name: str, value_n
     ).select(row_name, F.col("day_pos").cast("int"), F.get(dates, F.col("day_pos")).alias("Date"), value_name)
 
 
+def trailing_mean(values: Column, width: int = 7) -> Column:
+    """Per element: struct(total, used) over the non-null values at positions i - width + 1 .. i."""
+
+    def at(i: Column) -> Column:
+        cells = [F.get(values, i - d) for d in range(width)]
+        total = sum((F.coalesce(c, F.lit(0)) for c in cells[1:]), F.coalesce(cells[0], F.lit(0)))
+        used = sum((F.when(c.isNotNull(), 1).otherwise(0) for c in cells[1:]), F.when(cells[0].isNotNull(), 1).otherwise(0))
+        return F.struct(total.alias("total"), used.alias("used"))
+
+    return F.transform(values, lambda _v, i: at(i))
+
+
 def rolling_average_7d(spark: SparkSession, feed: WideFeed) -> DataFrame:
     """Seven-day trailing mean of the non-null increments (by column position)."""
     dates = date_array(header_dates(spark, feed.headers))
     inc = series_increments(F.col("counts"), _in_group())
-
-    def window_stats(x: Column, i: Column) -> Column:
-        window = F.filter(F.slice(F.col("inc"), F.greatest(i - 5, F.lit(1)), F.least(i + 1, F.lit(7))), lambda v: v.isNotNull())
-        used = F.size(window)
-        total = F.aggregate(window, F.lit(0).cast("bigint"), lambda acc, v: acc + v)
-        return F.struct(
-            i.alias("day_pos"),
-            x.alias("new_confirmed"),
-            F.when(used > 0, total / used).alias("avg_7d"),
-            used.alias("days_used"),
-        )
-
     per_row = feed.df.select(F.col("row_pos").alias("loc_id"), inc.alias("inc"))
-    return per_row.select("loc_id", F.inline(F.transform("inc", window_stats))).select(
+    windows = per_row.select("loc_id", "inc", trailing_mean(F.col("inc")).alias("w"))
+    cells = windows.select("loc_id", F.posexplode(F.arrays_zip(F.col("inc").alias("x"), F.col("w").alias("w"))).alias("day_pos", "c"))
+    used = F.col("c.w.used")
+    return cells.select(
         "loc_id",
         F.col("day_pos").cast("int"),
         F.get(dates, F.col("day_pos")).alias("Date"),
-        "new_confirmed",
-        F.col("avg_7d").cast("double"),
-        F.col("days_used").cast("int"),
+        F.col("c.x").alias("new_confirmed"),
+        F.when(used > 0, F.col("c.w.total").cast("double") / used).alias("avg_7d"),
+        used.cast("int").alias("days_used"),
     )
 
 
