@@ -86,6 +86,21 @@ def clean_location_keys(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def confirmed_series(spark: SparkSession, tables: str) -> DataFrame:
+    """The confirmed feed in long form as first loaded."""
+    return P.load_series(_feed(spark, tables, CONFIRMED), "Confirmed")
+
+
+def deaths_series(spark: SparkSession, tables: str) -> DataFrame:
+    """The deaths feed in long form as first loaded."""
+    return P.load_series(_feed(spark, tables, DEATHS), "Deaths")
+
+
+def recovered_series(spark: SparkSession, tables: str) -> DataFrame:
+    """The recovered feed in long form as first loaded."""
+    return P.load_series(_feed(spark, tables, RECOVERED), "Recovered")
+
+
 def recovered_join(spark: SparkSession, tables: str) -> DataFrame:
     """Recovered running totals attached to confirmed cells."""
     return P.recovered_join(spark, _feed(spark, tables, CONFIRMED), _feed(spark, tables, RECOVERED))

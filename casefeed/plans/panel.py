@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 
 from casefeed.functions.cleaning import UNDEFINED_PROVINCE, clean_country, clean_province
 from casefeed.functions.dates import panel_date_text
-from casefeed.functions.literals import bigint_array, date_array, struct_array
+from casefeed.functions.literals import bigint_array, date_array, string_array, struct_array
 from casefeed.plans import reference_sql as RS
 from casefeed.operators.alignment import align_cells_to_rows
 from casefeed.operators.increments import grouped_key_present, series_increments
@@ -406,3 +406,44 @@ FROM c"""
 
 CLEAN_LOCATION_KEYS_SQL = f"""SELECT row_pos AS loc_id, {RS.clean_prov('province_state')} AS "Province/State",
        {RS.clean_country('country_region')} AS "Country", lat AS latitude, lon AS longitude FROM {RS.rows('confirmed_wide')}"""
+
+
+def load_series(feed: WideFeed, measure: str) -> DataFrame:
+    """One feed in long form, as first loaded: identifiers, Key (= loc_id), the header text as Date, the running total.
+
+    Columns: Province/State, Country, latitude, longitude, Key, Date, <measure>, loc_id.
+    Identifiers are not cleaned yet (missing tokens are already null) and Date
+    is still the header text.
+    """
+    headers = string_array(feed.headers)
+    cells = feed.df.select(
+        "row_pos", "province_state", "country_region", "lat", "lon", F.posexplode("counts").alias("pos", measure)
+    )
+    return cells.select(
+        F.col("province_state").alias("Province/State"),
+        F.col("country_region").alias("Country"),
+        F.col("lat").alias("latitude"),
+        F.col("lon").alias("longitude"),
+        F.col("row_pos").alias("Key"),
+        F.get(headers, F.col("pos")).alias("Date"),
+        F.col(measure),
+        F.col("row_pos").alias("loc_id"),
+    )
+
+
+def _series_sql(table: str, measure: str) -> str:
+    return f"""SELECT {RS.tok('province_state')} AS "Province/State", {RS.tok('country_region')} AS "Country", lat AS latitude,
+       lon AS longitude, loc_id AS "Key", header AS "Date", value AS "{measure}", loc_id FROM {RS.cells(table)}"""
+
+
+CONFIRMED_SERIES_SQL = _series_sql("confirmed_wide", "Confirmed")
+DEATHS_SERIES_SQL = _series_sql("deaths_wide", "Deaths")
+RECOVERED_SERIES_SQL = _series_sql("recovered_wide", "Recovered")
+
+UNPIVOT_SERIES_SQL = f"SELECT loc_id, day_pos, header, value FROM {RS.cells('confirmed_next')}"
+
+ZIP_BY_POSITION_SQL = f"""WITH c AS (SELECT loc_id * {RS.day_count('confirmed_wide')} + day_pos AS cell, loc_id, header, value
+                  FROM {RS.cells('confirmed_wide')}),
+    d AS (SELECT d_row * {RS.day_count('deaths_wide')} + day_pos AS cell, value FROM {RS.cells('deaths_wide', 'd_row')})
+SELECT coalesce(c.cell, d.cell) AS cell, c.loc_id, c.header, c.value AS "Confirmed", d.value AS "Deaths"
+FROM c FULL JOIN d ON c.cell = d.cell"""

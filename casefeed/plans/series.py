@@ -295,8 +295,12 @@ def zero_resets(feed: WideFeed) -> DataFrame:
     days = feed.days
     c = F.col("counts")
     first_positive = F.array_position(F.transform(c, lambda v: v > 0), True)
-    resets = F.filter(F.sequence(F.lit(0), F.lit(days - 1)), lambda i: (first_positive > 0) & (i + 1 > first_positive) & (F.get(c, i) == 0))
-    per_row = feed.df.select(F.col("row_pos").alias("rec_row"), "counts", F.get(resets, 0).alias("reset_pos"))
+
+    def first_reset(p0: Column) -> Column:
+        resets = F.filter(F.sequence(F.lit(0), F.lit(days - 1)), lambda i: (p0 > 0) & (i + 1 > p0) & (F.get(c, i) == 0))
+        return F.get(resets, 0)
+
+    per_row = feed.df.select(F.col("row_pos").alias("rec_row"), "counts", let(first_positive, first_reset).alias("reset_pos"))
     found = per_row.filter(F.col("reset_pos").isNotNull())
     pos = F.col("reset_pos")
     return found.select(

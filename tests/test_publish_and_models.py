@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ def test_csv_export_round_trip_keeps_spaces(spark, scratch):
     panel = daily_panel(spark, c, d, r)
     folder = os.path.join(scratch, "csv")
     W.csv_export(panel, folder)
-    assert sorted(map(tuple, W.read_csv_export(spark, folder).collect())) == sorted(map(tuple, panel.collect()))
+    assert Counter(map(tuple, W.read_csv_export(spark, folder).collect())) == Counter(map(tuple, panel.collect()))
 
 
 def test_increment_quantiles_within_rank_tolerance(spark, data_dir):
