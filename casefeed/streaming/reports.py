@@ -45,9 +45,10 @@ def start_report_ingest(
     checkpoint_path: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Land valid records and quarantined messages of the report log (see module doc)."""
-    typed = classify_reports(read_reports_stream(spark, source_folder, file_glob)).dropDuplicates(["report_id"])
+    typed = classify_reports(read_reports_stream(spark, source_folder, file_glob, max_files)).dropDuplicates(["report_id"])
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -65,8 +66,8 @@ def start_report_ingest(
     return _trigger(writer, available_now, interval).start()
 
 
-def _valid_stream(spark: SparkSession, source_folder: str, file_glob: str) -> DataFrame:
-    typed = classify_reports(read_reports_stream(spark, source_folder, file_glob))
+def _valid_stream(spark: SparkSession, source_folder: str, file_glob: str, max_files: int | None = None) -> DataFrame:
+    typed = classify_reports(read_reports_stream(spark, source_folder, file_glob, max_files))
     return typed.filter(F.col("reason").isNull()).select(*VALID_COLUMNS)
 
 
@@ -85,9 +86,10 @@ def start_latest_reports(
     checkpoint_path: str,
     available_now: bool = True,
     interval: str = "1 minute",
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep the latest count per (location, feed, day) in a table updated in place."""
-    records = _valid_stream(spark, source_folder, file_glob).dropDuplicates(["report_id"])
+    records = _valid_stream(spark, source_folder, file_glob, max_files).dropDuplicates(["report_id"])
     reduced = latest_reports(records)
     return _trigger(_upsert_writer(reduced, table_path, checkpoint_path), available_now, interval).start()
 
@@ -103,10 +105,11 @@ def start_latest_reports_watermarked(
     disorder_hours: int = 24,
     available_now: bool = True,
     interval: str = "1 minute",
+    max_files: int | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """The latest-count table with bounded state, and the side table of too-late records."""
     records = (
-        _valid_stream(spark, source_folder, file_glob)
+        _valid_stream(spark, source_folder, file_glob, max_files)
         .withColumn("deadline", deadline_of(F.col("day"), late_days))
         .withWatermark("deadline", f"{(late_days + 1) * 24 + disorder_hours} hours")
     )

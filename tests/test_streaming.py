@@ -39,7 +39,7 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, data_dir, scratch):
     hidden = [os.path.join(log, f) for f in sorted(os.listdir(log))[2:]]
     for path in hidden:
         os.rename(path, path + ".hold")
-    SR.start_report_ingest(*args).awaitTermination()
+    SR.start_report_ingest(*args, max_files=1).awaitTermination()
     for path in hidden:
         os.rename(path + ".hold", path)
     SR.start_report_ingest(*args).awaitTermination()
@@ -56,10 +56,12 @@ LATEST = ["province_state", "country_region", "lat", "lon", "feed", "day", "coun
 
 
 def test_latest_reports_stream_equals_batch(spark, data_dir, scratch):
-    log = _split_log(data_dir, scratch, 3)
+    log = _split_log(data_dir, scratch, 4)
     out = os.path.join(scratch, "latest")
+    # One file per micro-batch: later batches upsert into the table the earlier ones wrote;
+    # the second run restarts from the checkpoint with nothing new.
     for _ in range(2):
-        SR.start_latest_reports(spark, log, "*.parquet", f"{out}/table", f"{out}/ckpt").awaitTermination()
+        SR.start_latest_reports(spark, log, "*.parquet", f"{out}/table", f"{out}/ckpt", max_files=1).awaitTermination()
     reports = read_reports(spark, os.path.join(log, "*.parquet"))
     expected = R.latest_reports(R.valid_records(reports))
     assert _rows(read_table(spark, f"{out}/table"), LATEST) == _rows(expected, LATEST)
@@ -74,7 +76,7 @@ def test_watermarked_result_does_not_depend_on_batching(spark, data_dir, scratch
         log = _split_log(data_dir, base, parts)
         reports = read_reports(spark, os.path.join(log, "*.parquet"))
         main, side = SR.start_latest_reports_watermarked(
-            spark, log, "*.parquet", f"{base}/table", f"{base}/late", f"{base}/ckpt"
+            spark, log, "*.parquet", f"{base}/table", f"{base}/late", f"{base}/ckpt", max_files=1
         )
         main.awaitTermination()
         side.awaitTermination()
