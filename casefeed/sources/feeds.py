@@ -75,6 +75,36 @@ def _count_cell(name: str, dtype: T.DataType, tokens: Sequence[str]) -> str:
     raise TypeError(f"day column '{name}' has unsupported type {dtype.simpleString()}")
 
 
+def _text_counts(headers: Sequence[str], tokens: Sequence[str]) -> Column:
+    """All-text day cells (as in CSV) parsed by one lambda over the array of cells.
+
+    One expression serves every column, so a feed with thousands of text
+    columns does not produce thousands of copies of the parsing logic.
+    """
+    names = F.expr("array(" + ", ".join(sql_string(h) for h in headers) + ")")
+    texts = F.expr("array(" + ", ".join(f"trim({sql_ident(h)})" for h in headers) + ")")
+
+    def parse(text: Column, i: Column) -> Column:
+        value = F.when(~text.isin(*tokens), text) if tokens else text
+        return F.get(
+            F.transform(
+                F.array(F.struct(value.alias("t"), value.try_cast("decimal(38,10)").alias("n"))),
+                lambda c: F.when(
+                    c["t"].isNotNull() & c["n"].isNull(),
+                    F.raise_error(F.concat(F.lit("count in column '"), F.get(names, i), F.lit("' is not a number"))),
+                )
+                .when(
+                    c["n"] != F.floor(c["n"]),
+                    F.raise_error(F.concat(F.lit("count in column '"), F.get(names, i), F.lit("' is not a whole number"))),
+                )
+                .otherwise(c["n"].cast("bigint")),
+            ),
+            0,
+        )
+
+    return F.transform(texts, parse)
+
+
 def _coordinate(name: str, dtype: T.DataType, tokens: Sequence[str]) -> Column:
     cell = quoted(name)
     if isinstance(dtype, T.StringType):
@@ -124,6 +154,12 @@ def _with_row_position(raw: DataFrame, fmt: str) -> DataFrame:
     )
 
 
+def _counts(headers: Sequence[str], types: dict, tokens: Sequence[str]) -> Column:
+    if all(isinstance(types[h], T.StringType) for h in headers):
+        return _text_counts(headers, tokens)
+    return F.expr("array(" + ", ".join(_count_cell(h, types[h], tokens) for h in headers) + ")")
+
+
 def read_feed_headers(
     spark: SparkSession, path: str, fmt: str = "parquet", id_columns: Sequence[str] = ID_COLUMNS
 ) -> tuple[str, ...]:
@@ -187,7 +223,7 @@ def scan_wide_feed(
         null_tokens(quoted(country).cast("string"), missing_tokens).alias(ID_COLUMNS[1]),
         _coordinate(lat, types[lat], missing_tokens).alias(ID_COLUMNS[2]),
         _coordinate(lon, types[lon], missing_tokens).alias(ID_COLUMNS[3]),
-        F.expr("array(" + ", ".join(_count_cell(h, types[h], missing_tokens) for h in headers) + ")").alias("counts"),
+        _counts(headers, types, missing_tokens).alias("counts"),
     )
     return WideFeed(df=df, headers=headers)
 
