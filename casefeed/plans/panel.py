@@ -214,12 +214,17 @@ def panel_rows(
         with_single = pairs.filter("f = 1").join(rec_arrays, "rec_row").withColumn("P", F.col("R"))
         with_multi = pairs.filter("f > 1").join(rec_arrays, "rec_row").join(prev_arrays, "prev_rec_row")
         matched_pairs = with_single.unionByName(with_multi).drop("prev_rec_row")
-        matched = rows.join(matched_pairs, "row_ix")
-        unmatched = rows.join(fanout.select("row_ix"), "row_ix", "left_anti")
+        # Rows without a recovered match keep null rec_row, k, f, R and P.
+        panel_pairs = rows.join(matched_pairs, "row_ix", "left")
     else:
         fanout = None
-        matched = None
-        unmatched = rows
+        panel_pairs = (
+            rows.withColumn("rec_row", F.lit(None).cast("bigint"))
+            .withColumn("k", F.lit(None).cast("bigint"))
+            .withColumn("f", F.lit(None).cast("bigint"))
+            .withColumn("R", F.lit(None).cast("array<bigint>"))
+            .withColumn("P", F.lit(None).cast("array<bigint>"))
+        )
 
     totals = slim.select("row_ix", "is_main", "n_days")
     if fanout is not None:
@@ -242,73 +247,57 @@ def panel_rows(
 
     dates = date_array(conf_dates)
 
-    def finish(frame: DataFrame, is_matched: bool) -> DataFrame:
-        i = F.col("i")
-        guard = F.col("is_main") & grouped_key_present(F.col("country_c"), F.col("lat"), F.col("lon"))
-        first = F.col("nullrow") | ((F.col("k") == 0) & (F.col("t") == 0))
-        C = F.get("C", i)
-        Dv = F.get("Dv", i)
-        C_prev = F.get("C", i - 1)
-        D_prev = F.get("Dv", i - 1)
-        c_diff = F.when(guard, F.when(first, C - C_prev).otherwise(C - C))
-        d_diff = F.when(guard, F.when(first, Dv - D_prev).otherwise(Dv - Dv))
-        R = F.when(~F.col("nullrow"), F.get("R", F.col("j")))
-        R_prev = (
-            F.when(F.col("t") > 0, F.get("R", F.col("jp")))
-            .when(F.col("k") > 0, F.get("P", F.col("lastcur")))
-            .when(F.col("lastprev") >= 0, F.get("P", F.col("lastprev")))
-        )
-        r_diff = F.when(guard, R - R_prev)
-        if is_matched:
-            offset = F.col("f") * F.col("a") + F.col("z") + F.when(F.col("nullrow"), F.lit(0)).otherwise(
-                F.col("k") * F.col("m") + F.col("t")
-            )
-        else:
-            offset = i.cast("bigint")
-        return frame.select(
-            "row_ix",
-            "is_main",
-            F.when(F.col("is_main"), F.col("row_ix")).alias("loc_id"),
-            (F.col("row_ix") * days + i).alias("cell"),
-            i.cast("int").alias("day_pos"),
-            F.when(~F.col("nullrow"), F.col("rec_row")).alias("rec_row"),
-            F.when(~F.col("nullrow"), F.col("j")).cast("int").alias("rec_day_pos"),
-            "province_state",
-            "country_region",
-            F.col("prov_c").alias("Province/State"),
-            F.col("country_c").alias("Country"),
-            F.col("lat").alias("latitude"),
-            F.col("lon").alias("longitude"),
-            F.when(F.col("is_main"), F.get(dates, i)).alias("Date"),
-            C.alias("C"),
-            Dv.alias("D"),
-            R.alias("R"),
-            F.coalesce(c_diff, C).alias("Confirmed"),
-            F.coalesce(d_diff, Dv).alias("Deaths"),
-            F.coalesce(r_diff, R).alias("Recovered"),
-            (F.col("base") + offset).alias("Key"),
-        )
-
-    plain = (
-        unmatched.join(base, "row_ix")
-        .select("*", F.explode(F.sequence(F.lit(0), F.col("n_days") - 1)).alias("i"))
-        .withColumn("nullrow", F.lit(True))
-        .withColumn("k", F.lit(0).cast("bigint"))
-        .withColumn("t", F.lit(0))
-        .withColumn("rec_row", F.lit(None).cast("bigint"))
-        .withColumn("R", F.lit(None).cast("array<bigint>"))
-        .withColumn("P", F.lit(None).cast("array<bigint>"))
-        .withColumn("j", F.lit(-1))
-        .withColumn("jp", F.lit(-1))
-        .withColumn("lastcur", F.lit(-1))
-        .withColumn("lastprev", F.lit(-1))
+    # Rows of a location without recovered match: one null-recovered row per day.
+    unmatched_slots = _SlotTable.build([[] for _ in conf_dates])
+    slots = (
+        F.when(F.col("f").isNull(), unmatched_slots.literal())
+        .when(F.col("is_main"), main_slots.literal())
+        .otherwise(surplus_slots.literal())
+    )
+    k = F.coalesce(F.col("k"), F.lit(0).cast("bigint"))
+    usable = F.filter(slots, lambda s: (s["i"] < F.col("n_days")) & (~s["nullrow"] | (k == 0)))
+    exploded = panel_pairs.join(base, "row_ix").select("*", F.inline(usable))
+
+    i = F.col("i")
+    guard = F.col("is_main") & grouped_key_present(F.col("country_c"), F.col("lat"), F.col("lon"))
+    first = F.col("nullrow") | ((k == 0) & (F.col("t") == 0))
+    C = F.get("C", i)
+    Dv = F.get("Dv", i)
+    c_diff = F.when(guard, F.when(first, C - F.get("C", i - 1)).otherwise(C - C))
+    d_diff = F.when(guard, F.when(first, Dv - F.get("Dv", i - 1)).otherwise(Dv - Dv))
+    R = F.when(~F.col("nullrow"), F.get("R", F.col("j")))
+    R_prev = (
+        F.when(F.col("t") > 0, F.get("R", F.col("jp")))
+        .when(k > 0, F.get("P", F.col("lastcur")))
+        .when(F.col("lastprev") >= 0, F.get("P", F.col("lastprev")))
+    )
+    r_diff = F.when(guard, R - R_prev)
+    offset = F.when(F.col("f").isNull(), i.cast("bigint")).otherwise(
+        F.col("f") * F.col("a") + F.col("z") + F.when(F.col("nullrow"), F.lit(0)).otherwise(k * F.col("m") + F.col("t"))
+    )
+    result = exploded.select(
+        "row_ix",
+        "is_main",
+        F.when(F.col("is_main"), F.col("row_ix")).alias("loc_id"),
+        (F.col("row_ix") * days + i).alias("cell"),
+        i.cast("int").alias("day_pos"),
+        F.when(~F.col("nullrow"), F.col("rec_row")).alias("rec_row"),
+        F.when(~F.col("nullrow"), F.col("j")).cast("int").alias("rec_day_pos"),
+        "province_state",
+        "country_region",
+        F.col("prov_c").alias("Province/State"),
+        F.col("country_c").alias("Country"),
+        F.col("lat").alias("latitude"),
+        F.col("lon").alias("longitude"),
+        F.when(F.col("is_main"), F.get(dates, i)).alias("Date"),
+        C.alias("C"),
+        Dv.alias("D"),
+        R.alias("R"),
+        F.coalesce(c_diff, C).alias("Confirmed"),
+        F.coalesce(d_diff, Dv).alias("Deaths"),
+        F.coalesce(r_diff, R).alias("Recovered"),
+        (F.col("base") + offset).alias("Key"),
     )
-    result = finish(plain, is_matched=False)
-    if matched is not None:
-        slots = F.when(F.col("is_main"), main_slots.literal()).otherwise(surplus_slots.literal())
-        usable = F.filter(slots, lambda s: (s["i"] < F.col("n_days")) & (~s["nullrow"] | (F.col("k") == 0)))
-        exploded = matched.join(base, "row_ix").select("*", F.inline(usable))
-        result = result.unionByName(finish(exploded, is_matched=True))
     return result
 
 
