@@ -26,7 +26,7 @@ from casefeed.sources.feeds import ID_COLUMNS, WideFeed, read_feed_headers, scan
 from casefeed.sources.feeds import scan_wide_feed as read_wide_feed
 from casefeed.sources.reports import read_reports
 from casefeed.streaming import reports as SR
-from casefeed.streaming.tables import merge_into_series, read_table
+from casefeed.streaming.tables import merge_into_series, read_table, write_partitioned
 
 CONFIRMED, DEATHS, RECOVERED, NEXT, REPORTS = (
     "confirmed_wide",
@@ -347,7 +347,7 @@ def merge_reports_into_series(spark: SparkSession, tables: str) -> DataFrame:
     """Store the long confirmed series, merge the latest confirmed reports into it, return the table."""
     folder = work_folder(spark, "merge_reports_into_series")
     series = R.long_series(spark, _stored(spark, tables, CONFIRMED))
-    series.write.partitionBy("day").parquet(folder)
+    write_partitioned(series, folder, ["day"], dynamic=False)
     updates = _latest(spark, tables).filter(F.col("feed") == "confirmed").select(*ID_COLUMNS, "day", F.col("count").alias("Confirmed"))
     merge_into_series(updates, folder, [*ID_COLUMNS, "day"], "Confirmed", "day")
     return read_table(spark, folder).select("loc_id", *ID_COLUMNS, "day", "Confirmed")
