@@ -37,11 +37,15 @@ def _layout(text: Column, pattern: str, y: int, m: int, d: int, century: str = "
 
 
 def parse_report_date(text: Column) -> Column:
-    """Day named by a report text in M/d/yy, M/d/yyyy or yyyy-MM-dd form, else null."""
+    """Day named by a report text in M/d/yy, M/d/yyyy or yyyy-MM-dd form, else null.
+
+    Each layout is guarded by an exact pattern (so '1/22/202' or '2020-1-2x'
+    never half-match) and then parsed strictly; two-digit years are 20yy.
+    """
     return F.coalesce(
-        _layout(text, _MDY2, 3, 1, 2, century="20"),
-        _layout(text, _MDY4, 3, 1, 2),
-        _layout(text, _ISO, 1, 2, 3),
+        F.when(text.rlike(_MDY2), F.try_to_date(text, "M/d/yy")),
+        F.when(text.rlike(_MDY4), F.try_to_date(text, "M/d/yyyy")),
+        F.when(text.rlike(_ISO), F.try_to_date(text, "yyyy-M-d")),
     )
 
 
