@@ -212,8 +212,13 @@ def panel_rows(
         rec_arrays = rec.select("rec_row", "R")
         prev_arrays = rec.select(F.col("rec_row").alias("prev_rec_row"), F.col("R").alias("P"))
         with_single = pairs.filter("f = 1").join(rec_arrays, "rec_row").withColumn("P", F.col("R"))
-        with_multi = pairs.filter("f > 1").join(rec_arrays, "rec_row").join(prev_arrays, "prev_rec_row")
-        matched_pairs = with_single.unionByName(with_multi).drop("prev_rec_row")
+        matched_pairs = with_single
+        # Repeated recovered locations need the series of the neighbouring match as well; that
+        # branch (two more lookups into the recovered feed) is planned only when such matches exist.
+        if pairs.filter("f > 1").limit(1).count() > 0:
+            with_multi = pairs.filter("f > 1").join(rec_arrays, "rec_row").join(prev_arrays, "prev_rec_row")
+            matched_pairs = with_single.unionByName(with_multi)
+        matched_pairs = matched_pairs.drop("prev_rec_row")
         # Rows without a recovered match keep null rec_row, k, f, R and P.
         panel_pairs = rows.join(matched_pairs, "row_ix", "left")
     else:
