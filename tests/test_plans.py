@@ -45,3 +45,28 @@ def test_panel_does_not_depend_on_partition_count(spark, data_dir):
         results.append(Counter(map(tuple, jobs.daily_panel(spark, tables).collect())))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_increments_sum_to_last_total(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from casefeed.plans.panel import panel_rows
+    from casefeed.sources.feeds import scan_table
+
+    tables = os.path.join(data_dir, "sf0.01")
+    rows = panel_rows(
+        spark, scan_table(spark, tables, "confirmed_wide"), scan_table(spark, tables, "deaths_wide"), scan_table(spark, tables, "recovered_wide")
+    ).filter(F.col("is_main"))
+    per_loc = rows.groupBy("loc_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.countDistinct("day_pos").alias("days"),
+        F.count("C").alias("nonnull"),
+        F.first(F.col("Country").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).alias("keyed"),
+        F.sum("Confirmed").alias("total_new"),
+        F.max_by("C", "day_pos").alias("last_total"),
+    )
+    clean = per_loc.filter((F.col("n") == F.col("days")) & (F.col("nonnull") == F.col("n")) & F.col("keyed"))
+    checked = clean.collect()
+    assert checked, "no location qualifies"
+    for r in checked:
+        assert r["total_new"] == r["last_total"], r["loc_id"]
