@@ -108,3 +108,18 @@ def test_merge_into_series_is_idempotent(spark, scratch):
     assert _rows(read_table(spark, table), cols) == once
     assert [r[-1] for r in once if r[1] == "a"] == [50, 50]
     assert any(r[0] is None and r[1] == "c" and r[-1] == 9 for r in once)
+
+
+def test_latest_reports_restart_mid_log(spark, data_dir, scratch):
+    log = _split_log(data_dir, scratch, 4)
+    out = os.path.join(scratch, "latest_restart")
+    hidden = [os.path.join(log, f) for f in sorted(os.listdir(log))[2:]]
+    for path in hidden:
+        os.rename(path, path + ".hold")
+    SR.start_latest_reports(spark, log, "*.parquet", f"{out}/table", f"{out}/ckpt", max_files=1).awaitTermination()
+    for path in hidden:
+        os.rename(path + ".hold", path)
+    SR.start_latest_reports(spark, log, "*.parquet", f"{out}/table", f"{out}/ckpt", max_files=1).awaitTermination()
+    reports = read_reports(spark, os.path.join(log, "*.parquet"))
+    expected = R.latest_reports(R.valid_records(reports))
+    assert _rows(read_table(spark, f"{out}/table"), LATEST) == _rows(expected, LATEST)
