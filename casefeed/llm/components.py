@@ -1,0 +1,34 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casefeed.llm.joins import settle
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node with a link; root is the smallest node reachable.
+
+    ``links`` has two long columns. Neighbours are hooked to the smallest node around
+    in alternating steps over larger and smaller neighbours, so the number of rounds
+    grows with the logarithm of a component's size and the rows never exceed the links.
+    """
+    edges = links.toDF("u", "v").where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    edges = settle(edges.distinct())
+    state = None
+    while True:
+        around = edges.unionAll(edges.select("v", "u"))
+        low = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = around.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        low = larger.groupBy("u").agg(F.min("v").alias("m"))
+        hooked = larger.join(low, "u")
+        smaller = hooked.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionAll(low.toDF("u", "v"))
+        edges = settle(smaller.distinct())
+        summary = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if summary == state:
+            break
+        state = summary
+    roots = edges.toDF("node", "root")
+    return roots.unionAll(roots.select("root", "root").distinct())
