@@ -55,51 +55,48 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut(fragments: int):
-    """Task function: n-grams of a batch of documents, dealt to the fragments of the global order."""
+    """Task function: n-grams of documents, dealt to the fragments of the global order."""
+    names = ["fragment", "kind", "a", "b", "c"]
+    edges = np.array([k * 2**64 // fragments for k in range(1, fragments)], dtype=np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sets, marks = batch.column(0).to_pylist(), [], []
-            for _, data, offsets in text_slices(batch.column(1)):
+            ids = batch.column(0).to_pylist()
+            for first, data, offsets in text_slices(batch.column(1)):
                 hashes, bounds = shingle_hashes(find_words(data, offsets), WIDTH)
-                for a, b in zip(bounds.tolist(), bounds[1:].tolist()):
-                    own = np.unique(hashes[a:b])
-                    sets.append(own)
-                    # The sum of remixed hashes stands for the whole set; 0 is kept for the empty one.
-                    marks.append(int(mix(own + np.uint64(len(own))).sum()) | 1 if len(own) else 0)
-            sizes = np.array([len(s) for s in sets], dtype=np.int64)
-            marks = np.array(marks, dtype=np.uint64).astype(np.int64)
-            home = len(ids) % fragments
-            yield _batch([(home, _MEMBER, ids, marks, sizes)], ["fragment", "kind", "a", "b", "c"])
-
-            _, first = np.unique(marks, return_index=True)
-            first = first[sizes[first] > 0]
-            if not len(first):
-                continue
-            grams = np.concatenate([sets[i] for i in first])
-            owner = np.repeat(marks[first], sizes[first])
-            order = np.argsort(grams, kind="stable")
-            grams, owner = grams[order], owner[order]
-            starts, lengths = _runs(grams)
-            several = np.repeat(lengths > 1, lengths)
-            rows = []
-            if several.any():  # known to be shared already; each such n-gram is passed on once only
-                rows.append((home, _SHARED, owner[several], grams[several].astype(np.int64), None))
-            edge = np.arange(1, fragments, dtype=object) * 2**64 // fragments
-            edge = edge.astype(np.uint64)
-            once = ~several
-            for kind, g, extra in (
-                (_SINGLE, grams[once], owner[once]),
-                (_SEVERAL, grams[starts[lengths > 1]], lengths[lengths > 1]),
-            ):
-                at = np.concatenate([[0], np.searchsorted(g, edge), [len(g)]])
-                for f in np.flatnonzero(np.diff(at)):
-                    part, more = g[at[f] : at[f + 1]].astype(np.int64), extra[at[f] : at[f + 1]]
-                    if kind == _SINGLE:  # equal owners side by side compress well
-                        by = np.argsort(more, kind="stable")
-                        part, more = part[by], more[by]
-                    rows.append((f, kind, more, part, None))
-            yield _batch(rows, ["fragment", "kind", "a", "b", "c"])
+                sets = [np.unique(hashes[a:b]) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+                yield _batch(deal(ids[first : first + len(sets)], sets), names)
+
+    def deal(ids: list, sets: list[np.ndarray]) -> list[tuple]:
+        sizes = np.array([len(s) for s in sets], dtype=np.int64)
+        # The sum of remixed hashes stands for the whole set; 0 is kept for the empty one.
+        marks = [int(mix(s + np.uint64(len(s))).sum()) | 1 if len(s) else 0 for s in sets]
+        marks = np.array(marks, dtype=np.uint64).astype(np.int64)
+        home = int(sizes.sum()) % fragments
+        rows = [(home, _MEMBER, ids, marks, sizes)]
+
+        _, distinct = np.unique(marks, return_index=True)
+        distinct = distinct[sizes[distinct] > 0]
+        if not len(distinct):
+            return rows
+        grams = np.concatenate([sets[i] for i in distinct])
+        order = np.argsort(grams, kind="stable")
+        grams, owner = grams[order], np.repeat(marks[distinct], sizes[distinct])[order]
+        starts, lengths = _runs(grams)
+        several = np.repeat(lengths > 1, lengths)
+        if several.any():  # known to be shared already; each such n-gram is passed on once only
+            rows.append((home, _SHARED, owner[several], grams[several].astype(np.int64), None))
+        for kind, part, more in (
+            (_SINGLE, grams[~several], owner[~several]),
+            (_SEVERAL, grams[starts[lengths > 1]], lengths[lengths > 1]),
+        ):
+            at = np.concatenate([[0], np.searchsorted(part, edges), [len(part)]])
+            for f in np.flatnonzero(np.diff(at)):
+                here = slice(at[f], at[f + 1])
+                # Equal owners side by side compress well.
+                by = np.argsort(more[here], kind="stable")
+                rows.append((f, kind, more[here][by], part[here][by].astype(np.int64), None))
+        return rows
 
     return cut
 
