@@ -17,12 +17,17 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(keys: DataFrame) -> DataFrame:
+    """A settled list of keys, marked for broadcast if it is short."""
+    keys = settle(keys)
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id is in the one column of ``ids``.
 
     The ids are counted first: a short list is broadcast, so the texts stay where
     they are, and a long one is joined by shuffle. Rows without a doc_id stay.
     """
-    ids = settle(ids.toDF("_id").where("_id is not null").distinct())
-    short = ids.count() <= BROADCAST_ROWS
-    return docs.join(F.broadcast(ids) if short else ids, docs["doc_id"] == ids["_id"], "left_anti")
+    ids = measured(ids.toDF("_id").where("_id is not null").distinct())
+    return docs.join(ids, docs["doc_id"] == ids["_id"], "left_anti")

@@ -7,8 +7,9 @@ n-grams to have a partner at all go on. Candidate pairs among those get their pa
 overlaps counted fragment by fragment and summed per pair.
 
 Exact copies are one text from the start. Within a group of near copies, each text is first
-held against the most central one it has n-grams in common with; only texts
-that this leaves in different groups are compared pair by pair. So a group of any size
+held against the most central one it has n-grams in common with, and the groups so
+found are held against each other by their most central texts; only texts that this
+leaves in different groups are compared pair by pair. So a group of any size
 costs about as many comparisons as it has texts, and no link between groups is lost.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casefeed.llm.components import connected_components
-from casefeed.llm.joins import settle, without_ids
+from casefeed.llm.joins import measured, settle, without_ids
 from casefeed.llm.words import find_words, mix, shingle_hashes, text_slices
 
 WIDTH = 5
@@ -155,30 +156,43 @@ def _survivors(table: DataFrame, texts: DataFrame) -> DataFrame:
     bits[low.to_numpy()] = True
     passing = table.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
+    fragments = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(passing.value).view(bool)
         for batch in batches:
-            for i in range(batch.num_rows):
-                owner, grams = (batch.column(k)[i].values.to_numpy() for k in (0, 1))
-                keep = bits[owner & ((2 << _BITS) - 1)]
-                owner, grams = owner[keep], grams[keep]
-                order = np.argsort(owner, kind="stable")
-                starts, _ = _runs(owner[order])
+            owner, grams = (np.concatenate([x.values.to_numpy() for x in batch.column(k)] or [np.zeros(0, int)]) for k in (0, 1))
+            keep = bits[owner & ((2 << _BITS) - 1)]
+            owner, grams = owner[keep], grams[keep]
+            home = owner % fragments
+            order = np.lexsort((owner, home))
+            starts, lengths = _runs(home[order])
+            rows = [(home[order[i]], owner[order[i : i + n]], grams[order[i : i + n]], None) for i, n in zip(starts, lengths)]
+            yield _batch(rows, ["home", "a", "b", "c"])
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(a.values.to_numpy().copy(), b.values.to_numpy().copy()) for x in batches for a, b in zip(x.column(1), x.column(2))]
+        if parts:
+            owner, grams = (np.concatenate(x) for x in zip(*parts))
+            order = np.argsort(owner, kind="stable")
+            owner, grams = owner[order], grams[order]
+            starts, lengths = _runs(owner)
+            for i in range(0, len(starts), 1000):
+                sets = [grams[a : a + n] for a, n in zip(starts[i : i + 1000], lengths[i : i + 1000])]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(owner[order][starts]),
-                        pa.LargeListArray.from_arrays(np.append(starts, len(owner)), pa.array(grams[order])).cast(pa.list_(pa.int64())),
-                    ],
-                    ["mark", "grams"],
+                    [pa.array(owner[starts[i : i + 1000]]), pa.array(sets, pa.list_(pa.int64()))], ["mark", "grams"]
                 )
 
-    parts = table.where(F.col("kind") == _SHARED).select("a", "b").mapInArrow(gather, "mark long, grams array<long>")
-    whole = parts.groupBy("mark").agg(F.flatten(F.collect_list("grams")).alias("grams"))
+    parts = table.where(F.col("kind") == _SHARED).select("a", "b").mapInArrow(gather, f"home int, {_LISTS}")
+    whole = parts.repartitionById(fragments, F.col("home")).mapInArrow(assemble, "mark long, grams array<long>")
     return settle(whole.join(able, "mark").select("mark", "n", "grams"))
 
 
 def _prefixes(sets: DataFrame, common: DataFrame) -> DataFrame:
-    """(gram, mark, n, share): the first n-grams of each text, one of which any similar text must also have.
+    """(gram, mark, n, rest, share): the first n-grams of each text, one of which any similar text must also have.
+
+    ``rest`` counts the text's shared n-grams from this one on, so it bounds the
+    overlap with a text that this is the first common n-gram with.
 
     Frequent n-grams come last in the order, so a passage that many texts quote does not make them candidates.
     """
@@ -189,26 +203,35 @@ def _prefixes(sets: DataFrame, common: DataFrame) -> DataFrame:
         known, times = shared.value
         for batch in batches:
             mark, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            grams, share = [], []
+            grams, rest, share = [], [], []
             for i in range(len(mark)):
                 own = batch.column(2)[i].values.to_numpy()
                 at = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
                 rank = np.where(known[at] == own, times[at], 0) if len(known) else np.zeros(len(own))
                 own = own[np.lexsort((own, rank))]
                 grams.append(own[: len(own) - -(-int(n[i]) * SIMILAR // 100) + 1])
+                rest.append(len(own) - np.arange(len(grams[-1])))
                 share.append(len(own) / n[i])
             sizes = [len(g) for g in grams]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.zeros(0, np.int64), *grams])), *(pa.array(np.repeat(x, sizes)) for x in (mark, n, np.array(share, float)))],
-                ["gram", "mark", "n", "share"],
+                [
+                    pa.array(np.concatenate([np.zeros(0, np.int64), *grams])),
+                    pa.array(np.repeat(mark, sizes)),
+                    pa.array(np.repeat(n, sizes)),
+                    pa.array(np.concatenate([np.zeros(0, np.int64), *rest])),
+                    pa.array(np.repeat(np.array(share, float), sizes)),
+                ],
+                ["gram", "mark", "n", "rest", "share"],
             )
 
-    return sets.mapInArrow(first, "gram long, mark long, n long, share double")
+    return sets.mapInArrow(first, "gram long, mark long, n long, rest long, share double")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of texts whose overlap, counted in parts and summed, makes them similar."""
-    parts = sets.select("mark", "n", "grams", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part"))
+    pairs = settle(pairs)
+    needed = measured(pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct())
+    parts = sets.join(needed, "mark", "left_semi").select("mark", "n", "grams", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part"))
     parts = parts.withColumn("grams", F.expr(f"filter(grams, g -> pmod(g, {_PARTS}) = part)"))
     left = parts.select(F.col("mark").alias("a"), F.col("n").alias("n_a"), "part", F.col("grams").alias("grams_a"))
     right = parts.select(F.col("mark").alias("b"), F.col("n").alias("n_b"), "part", F.col("grams").alias("grams_b"))
@@ -235,21 +258,37 @@ def _links(sets: DataFrame, common: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("share", "times", "centre")).alias("best"))
         .select(F.col("mark").alias("a"), F.col("best.centre").alias("b"))
     )
-    hooked = settle(_similar(near, sets))
-    grouped = first.join(hooked.toDF("mark", "centre"), "mark", "left").select(
-        "gram", "mark", "n", F.coalesce("centre", "mark").alias("group")
-    )
-    split = grouped.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    open_ = grouped.join(split.select("gram"), "gram")
-    other = open_.toDF("gram", "mark_b", "n_b", "group_b")
+    links = settle(_similar(near, sets))
+    for last in (False, True):
+        roots = connected_components(links).toDF("mark", "root")
+        grouped = first.join(roots, "mark", "left").withColumn("group", F.coalesce("root", "mark"))
+        split = grouped.groupBy("gram").agg(
+            F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.struct("share", "mark", "group")).alias("centre")
+        )
+        open_ = settle(grouped.join(split.where("low <> high"), "gram").select("gram", "mark", "n", "rest", "share", "group", "centre"))
+        if last:
+            break
+        # The most central text of each group is held against the most central one of all.
+        near = (
+            open_.where(F.col("group") != F.col("centre.group"))
+            .groupBy("gram", "group", F.col("centre.mark").alias("b"))
+            .agg(F.max(F.struct("share", "mark")).alias("best"))
+            .select(F.col("best.mark").alias("a"), "b")
+            .distinct()
+        )
+        links = settle(links.unionAll(_similar(near, sets)))
+    # What is left of the smaller text must do for a partner of its own size at least.
+    one = open_.select("gram", "mark", "n", "rest", "group").where(F.col("rest") * (100 + SIMILAR) >= F.col("n") * 2 * SIMILAR)
+    two = open_.select("gram", "mark", "n", "rest", "group").toDF("gram", "mark_b", "n_b", "rest_b", "group_b")
+    larger = (F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("mark") < F.col("mark_b")))
+    enough = F.least("rest", "rest_b") * (100 + SIMILAR) >= (F.col("n") + F.col("n_b")) * SIMILAR
     pairs = (
-        open_.join(other, "gram")
-        .where((F.col("mark") < F.col("mark_b")) & (F.col("group") != F.col("group_b")))
-        .where(100 * F.least("n", "n_b") >= SIMILAR * F.greatest("n", "n_b"))
+        one.join(two, "gram")
+        .where(larger & enough & (F.col("group") != F.col("group_b")))
         .select(F.col("mark").alias("a"), F.col("mark_b").alias("b"))
         .distinct()
     )
-    return hooked.unionAll(_similar(pairs, sets))
+    return links.unionAll(_similar(pairs, sets))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
