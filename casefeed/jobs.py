@@ -24,7 +24,7 @@ from casefeed.session import work_folder
 from casefeed.sinks import records as W
 from casefeed.sources.feeds import ID_COLUMNS, WideFeed, read_feed_headers, scan_table, table_path
 from casefeed.sources.feeds import scan_wide_feed as read_wide_feed
-from casefeed.sources.reports import read_reports
+from casefeed.sources.reports import REPORT_SCHEMA, read_reports
 from casefeed.streaming import reports as SR
 from casefeed.streaming.tables import merge_into_series, read_table, write_partitioned
 
@@ -224,7 +224,7 @@ def growth_rate_fit(spark: SparkSession, tables: str) -> DataFrame:
 
 def forecast_new_cases(spark: SparkSession, tables: str) -> DataFrame:
     """Two-week forecast of daily new confirmed cases per location."""
-    return S.forecast_new_cases(spark, _feed(spark, tables, CONFIRMED, day_slice=slice(-28, None)))
+    return S.forecast_new_cases(spark, _feed(spark, tables, CONFIRMED))
 
 
 def downward_revisions(spark: SparkSession, tables: str) -> DataFrame:
@@ -356,10 +356,18 @@ def merge_reports_into_series(spark: SparkSession, tables: str) -> DataFrame:
 # The report log (streaming)
 
 
+def _report_log(spark: SparkSession, tables: str) -> tuple[str, str]:
+    """The folder and file pattern to stream the report log from, be it one file or a folder of part files."""
+    path = table_path(tables, REPORTS)
+    files = spark.read.schema(REPORT_SCHEMA).parquet(path).inputFiles()
+    single = len(files) == 1 and files[0].endswith(f"/{REPORTS}.parquet")
+    return (tables, f"{REPORTS}.parquet") if single else (path, "*.parquet")
+
+
 def _ingest(spark: SparkSession, tables: str) -> str:
     folder = work_folder(spark, "report_ingest")
     query = SR.start_report_ingest(
-        spark, tables, f"{REPORTS}.parquet", f"{folder}/records", f"{folder}/quarantine", f"{folder}/checkpoint"
+        spark, *_report_log(spark, tables), f"{folder}/records", f"{folder}/quarantine", f"{folder}/checkpoint"
     )
     query.awaitTermination()
     return folder
@@ -381,17 +389,18 @@ _LATEST_COLUMNS = [*ID_COLUMNS, "feed", "day", "count", "report_id", "received_a
 def latest_reports(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the report log into the table of current counts per location, feed and day."""
     folder = work_folder(spark, "latest_reports")
-    query = SR.start_latest_reports(spark, tables, f"{REPORTS}.parquet", f"{folder}/table", f"{folder}/checkpoint")
+    query = SR.start_latest_reports(
+        spark, *_report_log(spark, tables), f"{folder}/table", f"{folder}/checkpoint"
+    )
     query.awaitTermination()
-    return read_table(spark, f"{folder}/table").select(*_LATEST_COLUMNS)
+    return read_table(spark, f"{folder}/table", SR.LATEST_SCHEMA).select(*_LATEST_COLUMNS)
 
 
 def latest_reports_watermarked(spark: SparkSession, tables: str) -> DataFrame:
-    """The current-count table with a three-day lateness limit and bounded state."""
+    """Current counts per location, feed and day with a three-day lateness limit; later records are kept aside."""
     folder = work_folder(spark, "latest_reports_watermarked")
-    main, side = SR.start_latest_reports_watermarked(
-        spark, tables, f"{REPORTS}.parquet", f"{folder}/table", f"{folder}/late", f"{folder}/checkpoint"
+    query = SR.start_latest_reports_watermarked(
+        spark, *_report_log(spark, tables), f"{folder}/records", f"{folder}/late", f"{folder}/checkpoint"
     )
-    main.awaitTermination()
-    side.awaitTermination()
-    return read_table(spark, f"{folder}/table").select(*_LATEST_COLUMNS)
+    query.awaitTermination()
+    return SR.latest_in_time(spark, f"{folder}/records").select(*_LATEST_COLUMNS)

@@ -222,11 +222,10 @@ def forecast_new_cases(
     """Damped log-linear forecast of daily new cases per location.
 
     The trailing seven-day mean of the increments is fitted over its last
-    `fit_days` values as ln(1 + mean) against time. A trailing mean describes
+    `fit_days` known values as ln(1 + mean) against time. A trailing mean describes
     the day three days before its end, so the forecast starts from the fitted
     line three days on and continues with a slope that fades by `damping` per
-    day, never below zero. Pass a feed scanned with at least fit_days + 7
-    day columns.
+    day, never below zero. A location without any known increment gets null.
     """
     dates = header_dates(spark, feed.headers)
     last_date = dates[-1]
@@ -241,16 +240,23 @@ def forecast_new_cases(
             lambda acc: F.when(acc["n"] > 0, acc["s"] / acc["n"]),
         ),
     )
-    smoothed = per_row.withColumn("m", F.slice(means, -fit_days, fit_days))
-    points = F.filter(
-        F.transform("m", lambda v, t: F.struct(t.cast("double").alias("t"), F.log1p(F.greatest(v, F.lit(0.0))).alias("y"))),
+    smoothed = per_row.withColumn("m", means)
+    known = F.filter(
+        F.transform(
+            "m",
+            lambda v, t: F.struct(
+                t.cast("double").alias("t"), F.when(v.isNotNull(), F.log1p(F.greatest(v, F.lit(0.0)))).alias("y")
+            ),
+        ),
         lambda p: p["y"].isNotNull(),
     )
+    # Days without data are passed over, so a gap neither ends the history nor counts as zero.
+    points = F.reverse(F.slice(F.reverse(known), 1, fit_days))
     fitted = smoothed.select("loc_id", points.alias("pts")).withColumn("slope", F.coalesce(ols_slope(F.col("pts")), F.lit(0.0)))
     n = F.size("pts").cast("double")
     t_mean = F.aggregate("pts", F.lit(0.0), lambda acc, p: acc + p["t"]) / n
     y_mean = F.aggregate("pts", F.lit(0.0), lambda acc, p: acc + p["y"]) / n
-    last_t = F.lit(float(min(fit_days, feed.days) - 1))
+    last_t = F.lit(float(feed.days - 1))
     level = F.when(F.size("pts") > 0, y_mean + F.col("slope") * (last_t - t_mean + F.lit(3.0)))
     steps = [sum(damping**k for k in range(1, h + 1)) for h in range(1, horizon + 1)]
     ahead = F.explode(
@@ -262,7 +268,10 @@ def forecast_new_cases(
         "loc_id",
         F.col("h.horizon").cast("int").alias("horizon"),
         F.date_add(start, F.col("h.horizon")).alias("Date"),
-        F.greatest(F.expm1(F.col("level") + F.col("slope") * F.col("h.step")), F.lit(0.0)).alias("forecast"),
+        F.when(
+            F.col("level").isNotNull(),
+            F.greatest(F.expm1(F.col("level") + F.col("slope") * F.col("h.step")), F.lit(0.0)),
+        ).alias("forecast"),
     )
 
 

@@ -177,6 +177,7 @@ def _reader(spark: SparkSession, fmt: str, options: dict[str, str] | None = None
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
             maxColumns="1000000",
+            multiLine="true",  # quoted names may hold line breaks
         )
     return reader.options(**(options or {}))
 

@@ -8,14 +8,12 @@
 * `start_latest_reports`: the current count per (location, feed, day),
   kept by a streaming aggregation in update mode; each micro-batch upserts
   the changed keys into a table partitioned by feed and day.
-* `start_latest_reports_watermarked`: the same with bounded state: a record
-  counts only if received before 00:00 UTC of its day + 4 days; later ones go
-  to a side table. The event-time column is that deadline, so the
-  deduplication and aggregation state of a day is dropped once the
-  watermark (the largest deadline seen, less the lateness limit and
-  `disorder_hours`) passes it. Records
-  are then never dropped as late as long as the log is out of order by less
-  than `disorder_hours`; the result is the same for any batching within that bound.
+* `start_latest_reports_watermarked`: a record counts only if received before
+  00:00 UTC of its day + 4 days. Each record is tested on its own, so nothing
+  depends on the order in which messages arrive: those in time and those too
+  late are landed in two tables, and `latest_in_time` reduces the first to the
+  current counts. No streaming state is kept, and a key gathers records for
+  three days only.
 """
 
 from __future__ import annotations
@@ -27,9 +25,17 @@ from pyspark.sql.streaming import StreamingQuery
 from casefeed.plans.reports import LATEST_KEY, classify_reports, deadline_of, latest_reports
 from casefeed.sources.feeds import ID_COLUMNS
 from casefeed.sources.reports import read_reports_stream
-from casefeed.streaming.tables import append_batch, upsert_partitions
+from casefeed.streaming.tables import append_batch, read_table, upsert_partitions
 
 VALID_COLUMNS = ["report_id", "feed", *ID_COLUMNS, "day", "count", "received_at"]
+RECORD_SCHEMA = (
+    "report_id bigint, feed string, province_state string, country_region string, "
+    "lat double, lon double, day date, count bigint, received_at timestamp"
+)
+LATEST_SCHEMA = (
+    "province_state string, country_region string, lat double, lon double, "
+    "count bigint, report_id bigint, received_at timestamp, n_versions bigint, feed string, day date"
+)
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -102,31 +108,29 @@ def start_latest_reports_watermarked(
     late_path: str,
     checkpoint_path: str,
     late_days: int = 3,
-    disorder_hours: int = 24,
     available_now: bool = True,
     interval: str = "1 minute",
     max_files: int | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """The latest-count table with bounded state, and the side table of too-late records."""
-    records = (
-        _valid_stream(spark, source_folder, file_glob, max_files)
-        .withColumn("deadline", deadline_of(F.col("day"), late_days))
-        .withWatermark("deadline", f"{(late_days + 1) * 24 + disorder_hours} hours")
-    )
-    in_time = records.filter(F.col("received_at") < F.col("deadline")).dropDuplicates(["report_id", "deadline"])
-    latest = F.max_by(F.struct("count", "report_id", "received_at"), F.struct("received_at", "report_id"))
-    reduced = (
-        in_time.groupBy(*LATEST_KEY, "deadline")
-        .agg(latest.alias("l"), F.count(F.lit(1)).alias("n_versions"))
-        .select(*LATEST_KEY, "l.count", "l.report_id", "l.received_at", "n_versions")
-    )
-    main = _trigger(_upsert_writer(reduced, table_path, f"{checkpoint_path}/latest"), available_now, interval).start()
-
-    too_late = records.filter(F.col("received_at") >= F.col("deadline")).dropDuplicates(["report_id", "deadline"])
+) -> StreamingQuery:
+    """Land the valid records that arrived in time, and aside those that came too late."""
+    records = _valid_stream(spark, source_folder, file_glob, max_files)
+    in_time = F.col("received_at") < deadline_of(F.col("day"), late_days)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.drop("deadline"), late_path, batch_id)
+        batch.persist()
+        append_batch(batch.filter(in_time), table_path, batch_id)
+        append_batch(batch.filter(~in_time), late_path, batch_id)
+        batch.unpersist()
+
+    writer = records.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_path)
+    return _trigger(writer, available_now, interval).start()
+
+
+def latest_in_time(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current count per (location, feed, day) of the landed records; redeliveries count once."""
+    return latest_reports(read_table(spark, table_path, RECORD_SCHEMA).dropDuplicates(["report_id"]))
+
 
-    side_writer = too_late.writeStream.foreachBatch(land).option("checkpointLocation", f"{checkpoint_path}/late")
-    side = _trigger(side_writer, available_now, interval).start()
-    return main, side
+def late_records(spark: SparkSession, late_path: str) -> DataFrame:
+    """Valid records that came too late, each once."""
+    return read_table(spark, late_path, RECORD_SCHEMA).dropDuplicates(["report_id"])

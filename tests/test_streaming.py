@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from casefeed import jobs
 from casefeed.plans import reports as R
 from casefeed.sources.reports import read_reports
 from casefeed.streaming import reports as SR
@@ -67,25 +68,30 @@ def test_latest_reports_stream_equals_batch(spark, data_dir, scratch):
     assert _rows(read_table(spark, f"{out}/table"), LATEST) == _rows(expected, LATEST)
 
 
-def test_watermarked_result_does_not_depend_on_batching(spark, data_dir, scratch):
-    reports = None
-    results = []
-    for parts in (1, 5):
-        base = os.path.join(scratch, f"b{parts}")
+def test_lateness_limit_does_not_depend_on_order_or_batching(spark, data_dir, scratch):
+    records = R.valid_records(read_reports(spark, os.path.join(data_dir, "sf0.001", "feed_reports.parquet")))
+    expected = _rows(R.latest_reports(records.filter(R.in_time())), LATEST)
+    late = {r[0] for r in records.filter(~R.in_time()).select("report_id").collect()}
+    for name, parts, backwards in (("one", 1, False), ("five", 5, False), ("reversed", 5, True)):
+        base = os.path.join(scratch, name)
         os.makedirs(base)
         log = _split_log(data_dir, base, parts)
-        reports = read_reports(spark, os.path.join(log, "*.parquet"))
-        main, side = SR.start_latest_reports_watermarked(
-            spark, log, "*.parquet", f"{base}/table", f"{base}/late", f"{base}/ckpt", max_files=1
-        )
-        main.awaitTermination()
-        side.awaitTermination()
-        results.append(_rows(read_table(spark, f"{base}/table"), LATEST))
-        late = read_table(spark, f"{base}/late")
-        assert late.filter(F.col("received_at") < R.deadline_of(F.col("day"))).count() == 0
-    records = R.valid_records(reports)
-    expected = R.latest_reports(records.filter(R.in_time()))
-    assert results[0] == results[1] == _rows(expected, LATEST)
+        for i, file in enumerate(sorted(os.listdir(log), reverse=backwards)):  # files are read oldest first
+            os.utime(os.path.join(log, file), (1_600_000_000 + i, 1_600_000_000 + i))
+        args = (spark, log, "*.parquet", f"{base}/table", f"{base}/late", f"{base}/ckpt")
+        SR.start_latest_reports_watermarked(*args, max_files=1).awaitTermination()
+        assert _rows(SR.latest_in_time(spark, f"{base}/table"), LATEST) == expected
+        assert sorted(r["report_id"] for r in SR.late_records(spark, f"{base}/late").collect()) == sorted(late)
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch):
+    tables = os.path.join(scratch, "tables")
+    os.makedirs(tables)
+    os.rename(_split_log(data_dir, scratch, 3), os.path.join(tables, "feed_reports.parquet"))
+    single = os.path.join(data_dir, "sf0.001")
+    for job in (jobs.report_ingest, jobs.latest_reports, jobs.latest_reports_watermarked):
+        got = job(spark, tables)
+        assert _rows(got, got.columns) == _rows(job(spark, single), got.columns)
 
 
 def test_merge_into_series_is_idempotent(spark, scratch):
