@@ -134,7 +134,7 @@ def shingle_hashes(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
         return h, np.zeros(len(counts) + 1, dtype=np.int64)
     rolled = h.copy()
     factor = np.uint64(_MULTIPLIER)
-    for k in range(1, width):
+    for k in range(1, min(width, len(h))):
         rolled[: len(h) - k] = rolled[: len(h) - k] * factor + h[k:]
     rolled = mix(rolled)
     per_doc = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
