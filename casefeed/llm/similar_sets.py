@@ -147,28 +147,58 @@ def _rows(table: DataFrame, kind: int, columns: dict[str, str]) -> DataFrame:
     return table.where(F.col("kind") == kind).select(F.inline(lists)).toDF(*columns.values())
 
 
+def _joined(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The lists of a batch's two columns, each joined to one array."""
+    return [np.concatenate([np.zeros(0, np.int64), *(x.values.to_numpy() for x in batch.column(k))]) for k in (0, 1)]
+
+
+def _by_home(owner: np.ndarray, values: np.ndarray, fragments: int) -> pa.RecordBatch:
+    """Owners and their values as one pair of lists for each task that gathers them."""
+    home = owner % fragments
+    order = np.lexsort((owner, home))
+    starts, lengths = _runs(home[order])
+    rows = [(home[order[i]], owner[order[i : i + n]], values[order[i : i + n]], None) for i, n in zip(starts, lengths)]
+    return _batch(rows, ["home", "a", "b", "c"])
+
+
+def _shared_counts(table: DataFrame, fragments: int) -> DataFrame:
+    """(mark, shared): the fragments' counts of shared n-grams, summed per text.
+
+    They travel as lists, so the rows do not multiply with the number of fragments.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _by_home(*_joined(batch), fragments)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = sums = np.zeros(0, np.int64)
+        for batch in batches:
+            owner, counts = _joined(batch.select(["a", "b"]))
+            marks, where = np.unique(np.concatenate([marks, owner]), return_inverse=True)
+            sums = np.bincount(where, np.concatenate([sums, counts]), len(marks)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(sums)], ["mark", "shared"])
+
+    parts = table.where(F.col("kind") == _COUNT).select("a", "c").mapInArrow(deal, f"home int, {_LISTS}")
+    return parts.repartitionById(fragments, F.col("home")).mapInArrow(total, "mark long, shared long")
+
+
 def _survivors(table: DataFrame, texts: DataFrame) -> DataFrame:
     """(mark, n, grams) of texts that share enough n-grams with others to be similar to one; grams are the shared ones."""
-    shared = _rows(table, _COUNT, {"a": "mark", "c": "shared"}).groupBy("mark").agg(F.sum("shared").alias("shared"))
+    fragments = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = _shared_counts(table, fragments)
     able = settle(texts.join(shared, "mark").where(F.col("shared") * 100 >= F.col("n") * SIMILAR).select("mark", "n"))
     low = able.select(F.col("mark").bitwiseAND((2 << _BITS) - 1).cast("int").alias("v")).distinct().toArrow()["v"]
     bits = np.zeros(2 << _BITS, dtype=bool)
     bits[low.to_numpy()] = True
     passing = table.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
-    fragments = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(passing.value).view(bool)
         for batch in batches:
-            owner, grams = (np.concatenate([x.values.to_numpy() for x in batch.column(k)] or [np.zeros(0, int)]) for k in (0, 1))
+            owner, grams = _joined(batch)
             keep = bits[owner & ((2 << _BITS) - 1)]
-            owner, grams = owner[keep], grams[keep]
-            home = owner % fragments
-            order = np.lexsort((owner, home))
-            starts, lengths = _runs(home[order])
-            rows = [(home[order[i]], owner[order[i : i + n]], grams[order[i : i + n]], None) for i, n in zip(starts, lengths)]
-            yield _batch(rows, ["home", "a", "b", "c"])
+            yield _by_home(owner[keep], grams[keep], fragments)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(a.values.to_numpy().copy(), b.values.to_numpy().copy()) for x in batches for a, b in zip(x.column(1), x.column(2))]
