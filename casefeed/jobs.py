@@ -20,7 +20,7 @@ from casefeed.plans import reports as R
 from casefeed.plans import rollups as U
 from casefeed.plans import series as S
 from casefeed.plans import snapshots as N
-from casefeed.session import work_folder
+from casefeed.session import checkpoint_root, work_folder
 from casefeed.sinks import records as W
 from casefeed.sources.feeds import ID_COLUMNS, WideFeed, read_feed_headers, scan_table, table_path
 from casefeed.sources.feeds import scan_wide_feed as read_wide_feed
@@ -179,9 +179,9 @@ def csv_export(spark: SparkSession, tables: str) -> DataFrame:
 
 def refresh_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Recompute the whole panel from the current feeds and replace the published snapshot."""
-    folder = work_folder(spark, "refresh_snapshot")
+    folder = f"{checkpoint_root(spark)}/casefeed/published_panel"
     W.refresh_snapshot(daily_panel(spark, tables), folder)
-    return spark.read.parquet(folder)
+    return W.read_snapshot(spark, folder)
 
 
 # Roll-ups and per-series analyses

@@ -30,6 +30,9 @@ row count of every location then follows in closed form, the dense key is a
 two-level running sum over locations, and a single narrow explode of the
 slot table yields the panel rows with their increments: no window over
 cells, no global sort.
+
+Results without increments or key need none of that: `matched_cells` joins
+the rows to the recovered feed once and explodes them.
 """
 
 from __future__ import annotations
@@ -311,17 +314,85 @@ def daily_panel(spark: SparkSession, confirmed: WideFeed, deaths: WideFeed, reco
     return panel_rows(spark, confirmed, deaths, recovered).select(*[F.col(f"`{c}`") for c in PANEL_COLUMNS])
 
 
+def matched_cells(confirmed: WideFeed, deaths: WideFeed | None, recovered: WideFeed) -> DataFrame:
+    """Running totals per cell and recovered match, in no order: one join on the location, nothing run ahead.
+
+    Columns: row_ix, is_main, day_pos, rec_row, the cleaned identifiers, C, D and
+    R. Matched locations go through an inner join, which adaptive execution can
+    split on either side where a location repeats often; days without a
+    recovered cell are added apart, once per location.
+    """
+    days = confirmed.days
+    rows = confirmed.df.select(
+        F.col("row_pos").alias("row_ix"), "province_state", "country_region", "lat", "lon", F.col("counts").alias("C")
+    )
+    if deaths is not None:
+        rows = rows.join(align_cells_to_rows(deaths, days).withColumnRenamed("cells", "Dv"), "row_ix", "full")
+    else:
+        rows = rows.withColumn("Dv", F.lit(None).cast("array<bigint>"))
+    rows = rows.select(
+        "row_ix",
+        F.col("C").isNotNull().alias("is_main"),
+        location_key(F.col("province_state"), F.col("country_region"), F.col("lat"), F.col("lon")).alias("key"),
+        "C",
+        "Dv",
+    )
+    rec = recovered.df.select(
+        location_key(F.col("province_state"), F.col("country_region"), F.col("lat"), F.col("lon")).alias("key"),
+        F.col("row_pos").alias("rec_row"),
+        F.col("counts").alias("R"),
+    )
+    days_of = {}
+    for j, day in enumerate(panel_date_text(h) for h in recovered.headers):
+        days_of.setdefault(day, []).append(j)
+    main = [days_of.get(panel_date_text(h), []) for h in confirmed.headers]
+    surplus = [days_of.get(None, [])] * days  # surplus deaths cells have no date
+
+    def slots(matches: Sequence[Sequence[int]]) -> Column:
+        return struct_array([{"i": i, "j": j} for i, js in enumerate(matches) for j in js], {"i": "int", "j": "int"})
+
+    def cells(joined: DataFrame, main_slots: Column, surplus_slots: Column, rec_row: Column, value: Column) -> DataFrame:
+        # The last surplus row may be short.
+        short = F.filter(surplus_slots, lambda s: s["i"] < F.size("Dv"))
+        return joined.select("*", F.inline(F.when(F.col("is_main"), main_slots).otherwise(short))).select(
+            "row_ix",
+            "is_main",
+            F.col("i").alias("day_pos"),
+            rec_row.cast("bigint").alias("rec_row"),
+            F.col("key.p").alias("Province/State"),
+            F.col("key.c").alias("Country"),
+            F.col("key.lat").alias("latitude"),
+            F.col("key.lon").alias("longitude"),
+            F.get("C", F.col("i")).alias("C"),
+            F.get("Dv", F.col("i")).alias("D"),
+            value.cast("bigint").alias("R"),
+        )
+
+    matched = cells(rows.join(rec, "key"), slots(main), slots(surplus), F.col("rec_row"), F.get("R", F.col("j")))
+    known = rec.select("key").distinct().withColumn("known", F.lit(True))
+    every = slots([[-1]] * days)
+    alone = cells(
+        rows.join(known, "key", "left"),
+        F.when(F.col("known"), slots([[] if js else [-1] for js in main])).otherwise(every),
+        F.when(F.col("known"), slots([[] if js else [-1] for js in surplus])).otherwise(every),
+        F.lit(None),
+        F.lit(None),
+    )
+    return matched.unionAll(alone)
+
+
 def cumulative_panel(spark: SparkSession, confirmed: WideFeed, deaths: WideFeed, recovered: WideFeed) -> DataFrame:
     """The aligned panel before differencing: running totals per cell and recovered match."""
-    return panel_rows(spark, confirmed, deaths, recovered).select(
-        "cell",
+    dates = date_array(header_dates(spark, confirmed.headers))
+    return matched_cells(confirmed, deaths, recovered).select(
+        (F.col("row_ix") * confirmed.days + F.col("day_pos")).alias("cell"),
         "rec_row",
-        "loc_id",
+        F.when(F.col("is_main"), F.col("row_ix")).alias("loc_id"),
         "`Province/State`",
         "Country",
         "latitude",
         "longitude",
-        "Date",
+        F.when(F.col("is_main"), F.get(dates, F.col("day_pos"))).alias("Date"),
         F.col("C").alias("Confirmed"),
         F.col("D").alias("Deaths"),
         F.col("R").alias("Recovered"),
@@ -330,7 +401,8 @@ def cumulative_panel(spark: SparkSession, confirmed: WideFeed, deaths: WideFeed,
 
 def recovered_join(spark: SparkSession, confirmed: WideFeed, recovered: WideFeed) -> DataFrame:
     """Recovered running totals attached to confirmed cells (null-safe, fanning out on repeats)."""
-    return panel_rows(spark, confirmed, None, recovered).select("loc_id", "day_pos", "rec_row", F.col("R").alias("Recovered"))
+    cells = matched_cells(confirmed, None, recovered)
+    return cells.select(F.col("row_ix").alias("loc_id"), "day_pos", "rec_row", F.col("R").alias("Recovered"))
 
 
 def recovered_join_key(spark: SparkSession, confirmed: WideFeed, recovered: WideFeed) -> DataFrame:
@@ -364,6 +436,7 @@ __all__ = [
     "cumulative_panel",
     "daily_panel",
     "header_dates",
+    "matched_cells",
     "new_cases",
     "panel_rows",
     "recovered_join",

@@ -23,6 +23,12 @@ from pyspark.sql import types as T
 from casefeed.functions.cleaning import MISSING_TOKENS, null_tokens
 from casefeed.functions.literals import sql_ident, sql_string
 
+# Most input files whose row offsets (a path and a number each) are broadcast; beyond it they are joined by shuffle.
+BROADCAST_FILES = 50_000
+
+# Takes what a CSV row holds beyond the header's columns.
+_BEYOND = "_beyond_header"
+
 # Identifier columns of a stored feed, in the order they lead the table.
 ID_COLUMNS: tuple[str, str, str, str] = ("province_state", "country_region", "lat", "lon")
 
@@ -117,11 +123,12 @@ def _with_row_position(raw: DataFrame, fmt: str) -> DataFrame:
     """Add `row_pos`, the 0-based stored row position over all files in path order.
 
     Parquet exposes the row index inside each file; other formats use the
-    split start and a per-split counter. Per-file (or per-split) counts are
-    one row per input file or split, so their running offsets are a tiny
-    table the driver already lists; it is broadcast.
+    split start and a per-split counter. The running offsets are one row per
+    input file (a CSV file is one split, as quoted fields may hold line
+    breaks), so the file listing tells whether they are few enough to broadcast.
     """
     files = raw.inputFiles()
+    sized = F.broadcast if len(files) <= BROADCAST_FILES else lambda offsets: offsets
     if fmt == "parquet":
         index = F.col("_metadata.row_index")
         if len(files) <= 1:
@@ -131,7 +138,7 @@ def _with_row_position(raw: DataFrame, fmt: str) -> DataFrame:
         before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
         offsets = counts.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
         return (
-            meta.join(F.broadcast(offsets), "_file")
+            meta.join(sized(offsets), "_file")
             .withColumn("row_pos", F.col("_off") + F.col("_idx"))
             .drop("_file", "_idx", "_off")
         )
@@ -148,7 +155,7 @@ def _with_row_position(raw: DataFrame, fmt: str) -> DataFrame:
         "_file", "_start", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
     )
     return (
-        meta.join(F.broadcast(offsets), ["_file", "_start"])
+        meta.join(sized(offsets), ["_file", "_start"])
         .withColumn("row_pos", F.col("_off") + F.col("_mid") - F.col("_first"))
         .drop("_file", "_start", "_mid", "_first", "_off")
     )
@@ -197,14 +204,17 @@ def scan_wide_feed(
     Province/State, Country/Region, Lat, Long in CSV exports); they are
     returned under the canonical names of `ID_COLUMNS`. Every other column is
     a day. Text identifiers equal to a missing-value token become null; other
-    text keeps its spaces and case. The job fails on a count that is not a
-    whole number; header problems fail at once, naming the column.
+    text keeps its spaces and case. A short CSV row is filled with nulls. The
+    job fails on a count that is not a whole number and on a CSV row with more
+    fields than the header; header problems fail at once, naming the column.
 
     `day_slice` keeps only some day columns (for example the last fourteen);
     the others are then never read from storage.
     """
     raw = _reader(spark, fmt, options).load(path)
     columns = raw.columns
+    if fmt == "csv":
+        raw = _reader(spark, fmt, options).schema(raw.schema.add(_BEYOND, "string")).load(path)
     for name in id_columns:
         if name not in columns:
             raise ValueError(f"feed {path} has no identifier column '{name}'")
@@ -218,13 +228,17 @@ def scan_wide_feed(
     types = {f.name: f.dataType for f in raw.schema.fields}
     prov, country, lat, lon = id_columns
     positioned = _with_row_position(raw, fmt)
+    counts = _counts(headers, types, missing_tokens)
+    if fmt == "csv":
+        too_long = F.raise_error(F.lit(f"feed {path} has a row with more fields than its header"))
+        counts = F.when(F.col(_BEYOND).isNull(), counts).otherwise(too_long)
     df = positioned.select(
         F.col("row_pos").cast("bigint").alias("row_pos"),
         null_tokens(quoted(prov).cast("string"), missing_tokens).alias(ID_COLUMNS[0]),
         null_tokens(quoted(country).cast("string"), missing_tokens).alias(ID_COLUMNS[1]),
         _coordinate(lat, types[lat], missing_tokens).alias(ID_COLUMNS[2]),
         _coordinate(lon, types[lon], missing_tokens).alias(ID_COLUMNS[3]),
-        _counts(headers, types, missing_tokens).alias("counts"),
+        counts.alias("counts"),
     )
     return WideFeed(df=df, headers=headers)
 

@@ -7,6 +7,7 @@ import math
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from casefeed import jobs
@@ -35,6 +36,28 @@ def test_json_records_round_trip(spark, scratch):
     assert isinstance(row["Confirmed"], int) and back[9]["latitude"] is None
 
 
+def test_publishing_again_replaces_the_snapshot(spark, scratch):
+    folder = os.path.join(scratch, "published")
+    for last in (2, 5):
+        text = feed_csv([("p", "A", 1.0, 2.0, 1, last)], ["1/1/20", "1/2/20"])
+        feed = scan_wide_feed(spark, write_text(scratch, f"{last}.csv", text), fmt="csv", id_columns=CSV_IDS)
+        W.refresh_snapshot(daily_panel(spark, feed, feed, feed), folder)
+        assert sorted(r["Confirmed"] for r in W.read_snapshot(spark, folder).collect()) == [1, last - 1]
+    # A run that stopped before it was listed changes nothing for readers.
+    spark.range(3).write.parquet(os.path.join(folder, "unfinished"))
+    assert W.read_snapshot(spark, folder).count() == 2
+
+
+def test_csv_rows_of_another_length_than_the_header(spark, scratch):
+    header = "Province/State,Country/Region,Lat,Long,1/1/20,1/2/20\n"
+    short = write_text(scratch, "short.csv", header + '"p\nq",A,1,2,3\n,B,1,2,3,4\n')
+    rows = scan_wide_feed(spark, short, fmt="csv", id_columns=CSV_IDS).df.orderBy("row_pos").collect()
+    assert [(r["province_state"], r["counts"]) for r in rows] == [("p\nq", [3, None]), (None, [3, 4])]
+    long = write_text(scratch, "long.csv", header + ",A,1,2,3,4,5\n")
+    with pytest.raises(Exception, match="more fields than its header"):
+        scan_wide_feed(spark, long, fmt="csv", id_columns=CSV_IDS).df.collect()
+
+
 def test_csv_export_round_trip_keeps_spaces(spark, scratch):
     rows = [("p", " Aland", 1.0, 2.0, 1, 2)]
     c = scan_wide_feed(spark, write_text(scratch, "c.csv", feed_csv(rows, ["1/1/20", "1/2/20"])), fmt="csv", id_columns=CSV_IDS)
