@@ -62,7 +62,7 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     if len(_powers[base]) < n:
         grown = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
         grown[0] = 1
-        _powers[base] = np.multiply.accumulate(grown)
+        _powers[base] = np.multiply.accumulate(grown, out=grown)
         if n > 4 * SLICE_BYTES:  # do not keep what one huge document needed
             kept, _powers[base] = _powers[base], _powers[base][: SLICE_BYTES + 1].copy()
             return kept[:n]
@@ -118,7 +118,11 @@ def find_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = SPACE
         starts = np.sort(np.concatenate([starts, borders]))
         ends = np.sort(np.concatenate([ends, borders]))
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_CODES[data] * _powers_of(_MULTIPLIER, n), out=sums[1:])
+    body, powers = sums[1:], _powers_of(_MULTIPLIER, n)
+    for a in range(0, n, 1 << 16):  # piece by piece and in place: these are the largest arrays of a task
+        piece = slice(a, a + (1 << 16))
+        body[piece] = _CODES[data[piece]] * powers[piece]
+    np.cumsum(body, out=body)
     hashes = mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, n + 1)[starts] + (ends - starts).astype(np.uint64))
     return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
