@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from casefeed.operators.alignment import zip_by_position as _zip
 from casefeed.operators.reshape import unpivot_series as _unpivot
+from casefeed.plans import outbreaks as O
 from casefeed.plans import panel as P
+from casefeed.plans import places as L
 from casefeed.plans import quality as Q
 from casefeed.plans import reports as R
 from casefeed.plans import rollups as U
@@ -244,6 +246,26 @@ def stalled_series(spark: SparkSession, tables: str) -> DataFrame:
     return S.stalled_series(_feed(spark, tables, RECOVERED))
 
 
+def reproduction_number(spark: SparkSession, tables: str) -> DataFrame:
+    """Effective reproduction number per country and day."""
+    return O.reproduction_number(spark, _feed(spark, tables, CONFIRMED))
+
+
+def fatality_delay(spark: SparkSession, tables: str) -> DataFrame:
+    """Days by which deaths trail cases, and the share of cases that die, per country."""
+    return O.fatality_delay(_feed(spark, tables, CONFIRMED), _feed(spark, tables, DEATHS))
+
+
+def area_new_cases(spark: SparkSession, tables: str) -> DataFrame:
+    """Last week's new cases within 250 km of each location."""
+    return L.area_new_cases(_feed(spark, tables, CONFIRMED, day_slice=slice(-8, None)))
+
+
+def place_registry(spark: SparkSession, tables: str) -> DataFrame:
+    """The place of every stored row of the four feeds."""
+    return L.place_registry({name: _feed(spark, tables, name) for name in (CONFIRMED, DEATHS, RECOVERED, NEXT)})
+
+
 # Checks before a run
 
 

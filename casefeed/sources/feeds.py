@@ -119,7 +119,7 @@ def _coordinate(name: str, dtype: T.DataType, tokens: Sequence[str]) -> Column:
     return F.when(~F.isnan(value), value)
 
 
-def _with_row_position(raw: DataFrame, fmt: str) -> DataFrame:
+def with_row_position(raw: DataFrame, fmt: str) -> DataFrame:
     """Add `row_pos`, the 0-based stored row position over all files in path order.
 
     Parquet exposes the row index inside each file; other formats use the
@@ -171,10 +171,10 @@ def read_feed_headers(
     spark: SparkSession, path: str, fmt: str = "parquet", id_columns: Sequence[str] = ID_COLUMNS
 ) -> tuple[str, ...]:
     """Day headers of a stored feed: every column after the identifiers, in stored order."""
-    return tuple(c for c in _reader(spark, fmt).load(path).columns if c not in set(id_columns))
+    return tuple(c for c in feed_reader(spark, fmt).load(path).columns if c not in set(id_columns))
 
 
-def _reader(spark: SparkSession, fmt: str, options: dict[str, str] | None = None):
+def feed_reader(spark: SparkSession, fmt: str, options: dict[str, str] | None = None):
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.options(
@@ -211,10 +211,10 @@ def scan_wide_feed(
     `day_slice` keeps only some day columns (for example the last fourteen);
     the others are then never read from storage.
     """
-    raw = _reader(spark, fmt, options).load(path)
+    raw = feed_reader(spark, fmt, options).load(path)
     columns = raw.columns
     if fmt == "csv":
-        raw = _reader(spark, fmt, options).schema(raw.schema.add(_BEYOND, "string")).load(path)
+        raw = feed_reader(spark, fmt, options).schema(raw.schema.add(_BEYOND, "string")).load(path)
     for name in id_columns:
         if name not in columns:
             raise ValueError(f"feed {path} has no identifier column '{name}'")
@@ -227,7 +227,7 @@ def scan_wide_feed(
             raise ValueError(f"feed {path} has no day columns in {day_slice}")
     types = {f.name: f.dataType for f in raw.schema.fields}
     prov, country, lat, lon = id_columns
-    positioned = _with_row_position(raw, fmt)
+    positioned = with_row_position(raw, fmt)
     counts = _counts(headers, types, missing_tokens)
     if fmt == "csv":
         too_long = F.raise_error(F.lit(f"feed {path} has a row with more fields than its header"))
