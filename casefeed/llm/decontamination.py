@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casefeed.llm.joins import settle, without_ids
+from casefeed.llm.joins import without_ids
 from casefeed.llm.words import PLAIN, find_words, mix, shingle_hashes, text_slices
+from casefeed.session import settle
 
 SHINGLE = 5
 #: Share of an item's shingles, in percent, that a document must hold.

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casefeed.llm.joins import settle, without_ids
+from casefeed.llm.joins import without_ids
+from casefeed.session import settle
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50

@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casefeed.llm.components import connected_components
-from casefeed.llm.joins import measured, settle, without_ids
+from casefeed.llm.joins import measured, without_ids
 from casefeed.llm.words import find_words, mix, shingle_hashes, text_slices
+from casefeed.operators.components import connected_components
+from casefeed.session import settle
 
 WIDTH = 5
 #: Least similarity in percent.
