@@ -44,7 +44,7 @@ def _row_stats(feed: WideFeed) -> DataFrame:
         "country_region",
         "lat",
         "lon",
-        "counts",
+        F.sha2(c.cast("string"), 256).alias("series"),
         F.size(F.filter(c, lambda v: v.isNull())).cast("bigint").alias("null_cells"),
         F.size(drops).cast("bigint").alias("drops"),
         F.coalesce(F.forall(c, lambda v: v == 0), F.lit(False)).cast("bigint").alias("zero_rows"),
@@ -56,12 +56,12 @@ def profile_feed(name: str, feed: WideFeed) -> DataFrame:
     """One profile row of a feed scanned without token cleaning (values exactly as stored).
 
     Distinct rows and distinct keys come from two chained aggregations (rows
-    grouped by all columns, then by the identifiers), so repeated rows are
-    counted without collecting anything.
+    grouped by the identifiers and a digest of their series, then by the
+    identifiers), so repeated rows are counted without shuffling any series.
     """
     stats = ("null_cells", "drops", "zero_rows", "null_key_rows")
     ids = ["province_state", "country_region", "lat", "lon"]
-    by_row = _row_stats(feed).groupBy(*ids, "counts").agg(
+    by_row = _row_stats(feed).groupBy(*ids, "series").agg(
         F.count(F.lit(1)).alias("n"), *[F.sum(s).alias(s) for s in stats]
     )
     by_key = by_row.groupBy(*ids).agg(

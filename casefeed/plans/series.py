@@ -144,8 +144,9 @@ def isotonic_fit_udf():
     def fit(series: pd.Series) -> pd.Series:
         out = []
         for cells in series:
-            kept = np.array([c for c in cells if c is not None and not pd.isna(c)], dtype="float64")
-            out.append(pava(kept).tolist() if len(kept) else [])
+            values = np.asarray(cells, dtype="float64")  # null becomes NaN
+            kept = values[~np.isnan(values)]
+            out.append(kept if (np.diff(kept) >= 0).all() else pava(kept))
         return pd.Series(out)
 
     return F.pandas_udf(fit, T.ArrayType(T.DoubleType()))
