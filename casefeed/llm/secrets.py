@@ -42,8 +42,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=16),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+#: A private key with its body: up to the END line, or over the lines of key material where that is missing.
+_LINE_BREAK = r"""(?:[\s>#"',]|\\[nrt])++"""
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_LINE_BREAK}[A-Za-z-]+:(?:(?!-----BEGIN )[^\n\\])*+)*(?:{_LINE_BREAK}[A-Za-z0-9+/=]{{16,}}+)+"
+    r"""(?:(?:\r?\n|\\n)[ \t>]*[A-Za-z0-9+/=]++(?=["'\\\r\n]|\Z))?"""
+    r"|)"
+)
 FURTHER_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
