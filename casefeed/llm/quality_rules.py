@@ -91,8 +91,10 @@ def _vector() -> dict[str, Column]:
     return {
         "x0": F.log(F.greatest(F.col("word_chars"), F.lit(1)) / words) * 2,
         "x1": F.log1p(F.col("n_symbols") / words * 20),
-        "x2": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-        "x3": F.col("n_repeat_words") / words,
+        # How often a line stands on average; unlike the share of duplicates it has no upper bound.
+        "x2": F.log(F.greatest(F.col("n_lines"), F.lit(1)) / F.greatest(F.col("n_lines") - F.col("n_dup_lines"), F.lit(1))),
+        # Against the other words: at the base rules' limit this alone is far enough out to reject.
+        "x3": F.col("n_repeat_words") / F.greatest(F.col("n_words") - F.col("n_repeat_words"), F.lit(1)) * 1.5,
         "x4": F.log1p(F.col("n_loud") / words * 5),
     }
 
