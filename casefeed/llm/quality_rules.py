@@ -129,13 +129,25 @@ def _distance(rows: DataFrame) -> DataFrame:
 
 
 def _groups(rows: DataFrame) -> DataFrame:
-    """Each language and source with the group it is estimated in: itself, its language or all rows."""
+    """Each language and source with the group it is judged in and all groups whose estimate its rows enter.
+
+    It is judged by its own estimate, its language's or that of all rows, the first with
+    enough rows. The estimate of a language or of all rows is made from every row of it.
+    """
     sizes = rows.groupBy("lang", "source").count()
-    by_lang = sizes.groupBy("lang").agg(F.sum("count").alias("n_lang"))
-    sizes = sizes.join(by_lang, sizes["lang"].eqNullSafe(by_lang["lang"])).select(sizes["*"], "n_lang")
-    pair = F.to_json(F.struct("lang", "source"))
-    name = F.when(F.col("count") >= LEAST_ROWS, pair).when(F.col("n_lang") >= LEAST_ROWS, F.to_json(F.struct("lang")))
-    return sizes.select("lang", "source", F.coalesce(name, F.lit("")).alias("stratum"))
+    by_lang = sizes.groupBy("lang").agg(F.sum("count").alias("n_lang"), F.min("count").alias("least"))
+    everything = by_lang.agg((F.min("n_lang") < LEAST_ROWS).alias("all_needed"))
+    sizes = (
+        sizes.join(by_lang, sizes["lang"].eqNullSafe(by_lang["lang"]))
+        .select(sizes["*"], "n_lang", "least")
+        .crossJoin(F.broadcast(everything))
+    )
+    pair, lang = (F.to_json(F.struct(*names), {"ignoreNullFields": "false"}) for names in (["lang", "source"], ["lang"]))
+    own, shared = F.col("count") >= LEAST_ROWS, F.col("n_lang") >= LEAST_ROWS
+    enters = F.array(F.when(own, pair), F.when(shared & (F.col("least") < LEAST_ROWS), lang), F.when(F.col("all_needed"), F.lit("")))
+    return sizes.select(
+        "lang", "source", F.coalesce(F.when(own, pair), F.when(shared, lang), F.lit("")).alias("stratum"), F.array_compact(enters).alias("strata")
+    )
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -143,8 +155,8 @@ def judge(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` rows have too few words or too many repeated ones and take no part
     in the estimates. Rows with null language or source form groups of their own;
-    groups too small for an estimate share that of their language, then of all rows. Null
-    and empty texts fail the base rules.
+    groups too small for an estimate are judged by that of their whole language, then of
+    all rows. Null and empty texts fail the base rules.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
@@ -153,11 +165,11 @@ def judge(docs: DataFrame) -> DataFrame:
     normal = measured.where(~F.col("base_failed"))
     groups = settle(_groups(normal))
 
-    def grouped(rows: DataFrame) -> DataFrame:
+    def grouped(rows: DataFrame, stratum: Column) -> DataFrame:
         same = rows["lang"].eqNullSafe(groups["lang"]) & rows["source"].eqNullSafe(groups["source"])
-        return rows.join(groups, same, "left").select(rows["*"], "stratum")
+        return rows.join(groups, same, "left").select(rows["*"], stratum.alias("stratum"))
 
-    normal = grouped(normal)
+    normal = grouped(normal, F.explode("strata"))
     # Two starting subsets: the rows nearest to the medians, and all rows.
     quartiles = normal.groupBy("stratum").agg(
         *(F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"q{i}") for i, x in enumerate(_X))
@@ -180,7 +192,7 @@ def judge(docs: DataFrame) -> DataFrame:
         F.greatest(F.percentile_approx("far", F.lit(0.5), F.lit(1000)) / _CHI_MEDIAN, F.lit(1.0)).alias("scale")
     )
     best = settle(best.join(scale, "stratum"))
-    judged = _distance(grouped(measured).join(best, "stratum", "left"))
+    judged = _distance(grouped(measured, F.col("stratum")).join(best, "stratum", "left"))
     distance = F.when(~F.col("base_failed"), F.col("far") / F.col("scale"))
     return judged.select(
         "doc_id",
