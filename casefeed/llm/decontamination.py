@@ -5,6 +5,8 @@ MinHash cannot see. So items are partitioned by size, and for each partition
 every document is looked at in overlapping windows about as long as the items of
 that partition. An item and the window that holds it share some of their
 minimum hashes almost surely (recall over 0.99 for items held to three quarters).
+The smallest items have too few shingles for that and are looked up by shingles of
+their own, so many that a document with three quarters of the item holds one of them.
 Candidates are then verified by exact containment of their shingles.
 
 Tasks over documents carry two bit maps of fixed size, made from the items'
@@ -29,7 +31,7 @@ SHINGLE = 5
 CONTAINED = 75
 #: Minimum hashes per signature.
 HASHES = 48
-#: Shingles in the smallest block; the first size partition holds items up to this size.
+#: Shingles in the smallest block; the first size partition holds items up to this size, which are looked up.
 _BLOCK = 32
 _BITS = 24
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -60,7 +62,10 @@ def index_items(items: DataFrame) -> DataFrame:
                 for d in np.flatnonzero(np.diff(bounds)):
                     own = np.unique(hashes[bounds[d] : bounds[d + 1]])
                     level = max(0, int(np.ceil(np.log2(len(own) / _BLOCK))))
-                    keys = _signature_keys((own[:, None] * _FACTORS).min(axis=0)[None], level)[0]
+                    if level:
+                        keys = _signature_keys((own[:, None] * _FACTORS).min(axis=0)[None], level)[0]
+                    else:  # one more than a document may lack
+                        keys = own[: len(own) * (100 - CONTAINED) // 100 + 1].astype(np.int64)
                     rows.append((names[first + d], level, own.astype(np.int64), keys))
             types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             columns = list(zip(*rows)) or [[]] * 4
@@ -80,23 +85,30 @@ def _bit_map(values: DataFrame) -> np.ndarray:
     return np.packbits(bits)
 
 
+def _lookup_hits(hashes: np.ndarray, bounds: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All documents' shingles that pass the bit map, with their document numbers."""
+    at = np.flatnonzero(_in_map(bits, hashes.astype(np.int64)))
+    return hashes[at].astype(np.int64), np.searchsorted(bounds, at, side="right") - 1
+
+
 def _window_hits(hashes: np.ndarray, bounds: np.ndarray, levels: list[int], bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Signature keys of all documents' windows that pass the bit map, with their document numbers."""
+    """Keys of all documents' windows, and shingles for the smallest items, that pass the bit map, with their document numbers."""
+    found, doc = _lookup_hits(hashes, bounds, bits) if 0 in levels else (np.zeros(0, dtype=np.int64),) * 2
+    if not len(hashes) or not max(levels):
+        return found, doc
+    keys, docs, reach = [found], [doc], 1
     blocks = -(-np.diff(bounds) // _BLOCK)
     first = np.concatenate([[0], np.cumsum(blocks)])
     doc = np.repeat(np.arange(len(blocks)), blocks)
     starts = (np.arange(first[-1]) - first[doc]) * _BLOCK + bounds[doc]
-    if not len(starts):
-        return np.zeros(0, dtype=np.int64), doc
     least = np.stack([np.minimum.reduceat(hashes * f, starts) for f in _FACTORS], axis=1)
-    keys, docs, reach = [], [], 1
     for level in range(max(levels) + 1):
         # Windows of twice the partition's size, beginning at every block.
         same = doc[reach:] == doc[:-reach]
         grown = np.minimum(least[:-reach][same], least[reach:][same])
         least[:-reach][same] = grown
         reach *= 2
-        if level in levels:
+        if level and level in levels:
             found = _signature_keys(least, level)
             row, column = np.nonzero(_in_map(bits, found))
             keys.append(found[row, column])
