@@ -26,8 +26,10 @@ from casefeed.session import settle
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Bytes of text whose phrases one hash partition answers for.
 _PARTITION_BYTES = 64 << 20
+#: Bytes of text taken at a time.
+_SLICE_BYTES = 2 << 20
 #: Phrase occurrences that a task gathers before it sends their counts on.
-_GATHERED = 1 << 22
+_GATHERED = 1 << 21
 #: Most bits of the map of survivors (64 MB); a fuller map lets more rare phrases through to be counted.
 _MOST_BITS = 29
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -44,7 +46,7 @@ class _Phrases:
     def __init__(self, data: np.ndarray, offsets: np.ndarray, languages: np.ndarray, longest: int):
         self.words = words = find_words(data, offsets, _IN_WORDS)
         self.text_of = np.repeat(np.arange(len(words)), np.diff(words.bounds))
-        piece = np.cumsum(_BREAKS[data])[words.start] + self.text_of
+        piece = np.cumsum(_BREAKS[data], dtype=np.int32)[words.start] + self.text_of
         at = np.arange(len(words.start))
         hashes = mix(words.hashes ^ languages[self.text_of])
         self.by_length = [(at, hashes)]
@@ -60,12 +62,26 @@ class _Phrases:
         return np.concatenate([hashes for _, hashes in self.by_length])
 
 
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts as they are, but a very long one in several pieces, cut where no phrase runs on."""
+    if len(offsets) > 2 or len(data) <= 2 * _SLICE_BYTES:
+        yield data, offsets
+        return
+    breaks = np.append(np.flatnonzero(_BREAKS[data]) + 1, len(data))
+    start = 0
+    while start < len(data):
+        end = int(breaks[min(np.searchsorted(breaks, start + _SLICE_BYTES), len(breaks) - 1)])
+        yield data[start:end], np.array([0, end - start])
+        start = end
+
+
 def _phrases_of(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[int, _Phrases, pa.RecordBatch]]:
     """The phrases of each slice of texts, the slice's first row and its batch (text, lang, code)."""
     for batch in batches:
         codes = batch.column("code").to_numpy().view(np.uint64)
-        for first, data, offsets in text_slices(batch.column("text")):
-            yield first, _Phrases(data, offsets, codes[first : first + len(offsets) - 1], longest), batch
+        for first, data, offsets in text_slices(batch.column("text"), _SLICE_BYTES):
+            for piece in _pieces(data, offsets):
+                yield first, _Phrases(*piece, codes[first : first + len(offsets) - 1], longest), batch
 
 
 def _bucket(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -176,7 +192,7 @@ def _joined(buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """The strings ``buffer[start:end]``."""
     sizes = end - start
     offsets = np.concatenate([[0], np.cumsum(sizes)])
-    body = buffer[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], sizes)]
+    body = buffer[np.arange(offsets[-1], dtype=np.int32) + np.repeat((start - offsets[:-1]).astype(np.int32), sizes)]
     return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(body)).cast(pa.string())
 
 
@@ -185,7 +201,7 @@ def _spaced(phrases: _Phrases) -> tuple[np.ndarray, np.ndarray]:
     words = phrases.words
     sizes = words.end - words.start + 1
     begin = np.concatenate([[0], np.cumsum(sizes)])
-    take = np.arange(begin[-1]) + np.repeat(words.start - begin[:-1], sizes)
+    take = np.arange(begin[-1], dtype=np.int32) + np.repeat((words.start - begin[:-1]).astype(np.int32), sizes)
     text = np.append(words.data, np.uint8(0x20))[take]
     text[(text >= 65) & (text <= 90)] += 32
     text[begin[1:] - 1] = 0x20
@@ -204,7 +220,7 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> tupl
     bits = max(2, (size // _PARTITION_BYTES).bit_length())
     occurrences = _occurrences(texts, longest, bits)
     masses = dict(occurrences.where("bucket is not null").select("bucket", "n").collect())
-    map_bits = min(_MOST_BITS, max(bits + 10, sum(masses.values()).bit_length()))
+    map_bits = min(_MOST_BITS, max(bits + 10, (sum(masses.values()) // 4).bit_length()))
     spark = docs.sparkSession
     bit_map = spark.sparkContext.broadcast(_survivors(texts, longest, least, bits, masses, map_bits))
 

@@ -61,6 +61,14 @@ def test_collocations_equal_a_count_of_every_phrase(spark):
         assert sorted(map(tuple, found.collect())) == brute_force(rows, longest, least, best)
 
 
+def test_a_very_long_text_is_counted_whole(spark):
+    rows = [("new york, new york, city of new york\n" * 200_000 + "end" + " x" * 5_000_000, "en")]
+    found = collocations(spark.createDataFrame(rows, "text string, lang string")).select("phrase", "a", "l", "r", "n")
+    n = 8 * 200_000 + 1 + 5_000_000
+    assert ("x x", 4_999_999, 5_000_000, 5_000_000, n) not in map(tuple, found.collect())  # inside x x x
+    assert {("x x x", 4_999_998, 5_000_000, 4_999_999, n), ("new york", 600_000, 600_000, 600_000, n)} <= set(map(tuple, found.collect()))
+
+
 def test_no_texts_give_no_phrases(spark):
     docs = spark.createDataFrame([(None, "en"), ("", None)], "text string, lang string")
     assert collocations(docs).count() == 0
