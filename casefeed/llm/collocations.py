@@ -27,7 +27,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Bytes of text whose phrases one hash partition answers for.
 _PARTITION_BYTES = 64 << 20
 #: Bytes of text taken at a time.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 #: Phrase occurrences that a task gathers before it sends their counts on.
 _GATHERED = 1 << 21
 #: Most bits of the map of survivors (64 MB); a fuller map lets more rare phrases through to be counted.

@@ -19,14 +19,16 @@ ROWS = [
 ]
 
 
-@pytest.mark.parametrize("n", [0, 1, 3, 4, 5, 1000])
-def test_numbers_survive_the_coding(n):
+@pytest.mark.parametrize("sizes", [[0], [1], [3, 0, 4, 5], [1000, 1, 1]])
+def test_numbers_survive_the_coding(sizes):
     edges = [0, 255, 256, 65_535, 65_536, 2**24 - 1, 2**24, 2**32 - 1]
-    numbers = np.resize(np.array(edges, dtype=np.uint32), n)
-    control, data = encode(numbers)
-    assert len(control) == -(-n // 4)
-    assert len(data) == sum(max(1, (int(x).bit_length() + 7) // 8) for x in numbers)
-    assert decode(control, data, n).tolist() == numbers.tolist()
+    sizes = np.array(sizes)
+    numbers = np.resize(np.array(edges, dtype=np.uint32), sizes.sum())
+    control, data = encode(numbers, sizes)
+    assert [len(c) for c in control.to_pylist()] == [-(-n // 4) for n in sizes]
+    rows = np.split(numbers, np.cumsum(sizes)[:-1])
+    assert [len(d) for d in data.to_pylist()] == [sum(max(1, (int(x).bit_length() + 7) // 8) for x in row) for row in rows]
+    assert decode(control, data, sizes).tolist() == numbers.tolist()
 
 
 def expected(rows: list[tuple], tokenizer: str) -> list[tuple]:
