@@ -9,6 +9,7 @@ element; the optimizer folds them to constants either way.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -25,40 +26,23 @@ def sql_ident(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _scalar(value) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    if isinstance(value, int):
-        return f"{value}L"
-    if isinstance(value, float):
-        return repr(value) + "D"
-    if isinstance(value, dt.date):
-        return f"DATE'{value.isoformat()}'"
-    return sql_string(str(value))
+def _constant(values: Sequence, element: str) -> Column:
+    """An array of constants, parsed from one text, so that planning handles one expression however long it is."""
+    return F.from_json(F.lit(json.dumps(values, default=dt.date.isoformat)), f"array<{element}>")
 
 
 def bigint_array(values: Sequence[int]) -> Column:
-    return F.expr("array(" + ", ".join(f"{int(v)}L" for v in values) + ")") if values else F.expr("CAST(array() AS array<bigint>)")
+    return _constant(values, "bigint")
 
 
 def string_array(values: Sequence[str]) -> Column:
-    return F.expr("array(" + ", ".join(sql_string(v) for v in values) + ")") if values else F.expr("CAST(array() AS array<string>)")
+    return _constant(values, "string")
 
 
 def date_array(values: Sequence[dt.date | None]) -> Column:
-    body = ", ".join("CAST(NULL AS DATE)" if v is None else _scalar(v) for v in values)
-    return F.expr(f"array({body})") if values else F.expr("CAST(array() AS array<date>)")
+    return _constant(values, "date")
 
 
 def struct_array(rows: Sequence[Mapping[str, object]], sql_types: Mapping[str, str]) -> Column:
     """Array of structs with the given field types (field order as in `sql_types`)."""
-    if not rows:
-        fields = ", ".join(f"{k}: {t}" for k, t in sql_types.items())
-        return F.expr(f"CAST(array() AS array<struct<{fields}>>)")
-    parts = []
-    for row in rows:
-        pairs = ", ".join(f"{sql_string(k)}, CAST({_scalar(row[k])} AS {t})" for k, t in sql_types.items())
-        parts.append(f"named_struct({pairs})")
-    return F.expr("array(" + ", ".join(parts) + ")")
+    return _constant(rows, "struct<" + ", ".join(f"{k}: {t}" for k, t in sql_types.items()) + ">")

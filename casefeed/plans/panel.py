@@ -18,12 +18,11 @@ How the panel is defined
 
 How it is computed
 ------------------
-Nothing is done cell by cell until the very end. Locations are matched to
-recovered rows on a struct of the cleaned identifiers (a single null-safe
-equi-join key) using only the identifier columns. Matches are ranked per
-location (two-level, so a location matched by a large share of the recovered
-rows is split over many tasks) and each match carries the series array of
-its own recovered row and of the match before it. Which recovered day
+Nothing is done cell by cell until the very end, and nothing runs before the
+result is asked for. The recovered rows of each location are ranked on their
+identifiers alone, in blocks, so a location that holds a large share of the
+rows is spread over many tasks. Each match carries its own series and that of
+the match before it. Which recovered day
 matches which confirmed day depends only on the headers, so it is worked out
 once on the driver from the schema and shipped as a literal slot table. The
 row count of every location then follows in closed form, the dense key is a
@@ -50,7 +49,7 @@ from casefeed.functions.literals import bigint_array, date_array, string_array,
 from casefeed.plans import reference_sql as RS
 from casefeed.operators.alignment import align_cells_to_rows
 from casefeed.operators.increments import grouped_key_present, series_increments
-from casefeed.operators.numbering import number_within_groups, prefix_offsets
+from casefeed.operators.numbering import prefix_offsets, ring_within_groups
 from casefeed.sources.feeds import WideFeed
 
 PANEL_COLUMNS = (
@@ -130,6 +129,27 @@ def location_key(province: Column, country: Column, lat: Column, lon: Column) ->
     )
 
 
+_MATCH_TYPES = {"rec_row": "bigint", "k": "bigint", "f": "bigint", "R": "array<bigint>", "P": "array<bigint>"}
+
+
+def _matches(rec: DataFrame, locations: DataFrame) -> DataFrame:
+    """What each location key is matched with: (key, rec_row, k, f, R, P).
+
+    Row k of the f recovered rows of a location has the series R, and P is that of the row before
+    it (of the last one for the first). A location without recovered rows has one row of nulls.
+    """
+    ranked = ring_within_groups(rec.select("key", "rec_row"), "key", "rec_row")
+    series = rec.select("rec_row", "R")
+    # Only rows with a neighbour look its series up; the others get numbers of their own that match nothing.
+    neighbour = F.when(F.col("f") > 1, F.col("before")).otherwise(-1 - F.col("rec_row"))
+    before = series.select(F.col("rec_row").alias("neighbour"), F.col("R").alias("P"))
+    ranked = ranked.withColumn("neighbour", neighbour).join(before, "neighbour", "left")
+    matched = ranked.join(series, "rec_row").withColumn("P", F.coalesce("P", "R"))
+    alone = locations.where("f is null").select("key").distinct()
+    alone = alone.select("key", *(F.lit(None).cast(t).alias(c) for c, t in _MATCH_TYPES.items()))
+    return matched.select("key", *_MATCH_TYPES).unionAll(alone)
+
+
 def panel_rows(
     spark: SparkSession,
     confirmed: WideFeed,
@@ -153,92 +173,36 @@ def panel_rows(
         "lon",
         F.col("counts").alias("C"),
     )
-    # Deaths cells beyond the confirmed cells only exist when deaths has more cells;
-    # row counts come from file metadata.
-    surplus_possible = deaths is not None and deaths.df.count() * deaths.days > confirmed.df.count() * days
+    identifiers = ["province_state", "country_region", "lat", "lon"]
+    key = location_key(*map(F.col, identifiers))
+    # Deaths cells beyond the confirmed cells become rows without identifiers. The slim rows read no day column.
     if deaths is not None:
         aligned = align_cells_to_rows(deaths, days).withColumnRenamed("cells", "Dv")
-        rows = conf.join(aligned, "row_ix", "full" if surplus_possible else "left")
+        rows = conf.join(aligned, "row_ix", "full")
+        lengths = F.lit(days) if deaths.days == days else F.size("Dv")
+        slim = conf.select("row_ix", *identifiers, F.lit(True).alias("is_main")).join(
+            aligned.select("row_ix", lengths.alias("n")), "row_ix", "full"
+        )
+        slim = slim.select("row_ix", key.alias("key"), F.coalesce("is_main", F.lit(False)).alias("is_main"), "n")
     else:
         rows = conf.withColumn("Dv", F.lit(None).cast("array<bigint>"))
-    is_main = F.col("C").isNotNull()
-    key = location_key(F.col("province_state"), F.col("country_region"), F.col("lat"), F.col("lon"))
-    rows = rows.select(
-        "row_ix",
-        is_main.alias("is_main"),
-        "province_state",
-        "country_region",
-        "lat",
-        "lon",
-        clean_province(F.col("province_state")).alias("prov_c"),
-        clean_country(F.col("country_region")).alias("country_c"),
-        key.alias("key"),
-        "C",
-        "Dv",
-        F.when(is_main, F.lit(days)).otherwise(F.size("Dv")).alias("n_days"),
-    )
-    # Slim per-row facts (no series arrays), read from the identifier columns only.
-    slim = conf.select("row_ix", key.alias("key"), F.lit(True).alias("is_main"), F.lit(days).alias("n_days"))
-    if surplus_possible:
-        extra = rows.filter(~F.col("is_main")).select("row_ix", "key", "is_main", "n_days")
-        slim = slim.unionByName(extra)
+        slim = conf.select("row_ix", key.alias("key"), F.lit(True).alias("is_main"), F.lit(days).alias("n"))
+    slim = slim.withColumn("n_days", F.when(F.col("is_main"), days).otherwise(F.col("n"))).drop("n")
 
     if recovered is not None:
         rec_dates = header_dates(spark, recovered.headers)
         main_map = [[j for j, d in enumerate(rec_dates) if d == c] for c in conf_dates]
         surplus_map = [[j for j, d in enumerate(rec_dates) if d is None] for _ in conf_dates]
+        rec = recovered.df.select(F.col("row_pos").alias("rec_row"), key.alias("key"), F.col("counts").alias("R"))
+        slim = slim.join(rec.groupBy("key").agg(F.count(F.lit(1)).alias("f")), "key", "left")
+        matches = _matches(rec, slim)
     else:
-        main_map = [[] for _ in conf_dates]
-        surplus_map = [[] for _ in conf_dates]
+        main_map = surplus_map = [[] for _ in conf_dates]
+        slim = slim.withColumn("f", F.lit(None).cast("bigint"))
+        matches = None
     main_slots = _SlotTable.build(main_map)
     surplus_slots = _SlotTable.build(surplus_map)
 
-    if recovered is not None:
-        rec = recovered.df.select(
-            F.col("row_pos").alias("rec_row"),
-            location_key(F.col("province_state"), F.col("country_region"), F.col("lat"), F.col("lon")).alias("key"),
-            F.col("counts").alias("R"),
-        )
-        wanted = slim if surplus_map[0] else slim.filter("is_main")
-        matches = wanted.join(rec.select("rec_row", "key"), "key").select("row_ix", "rec_row")
-        ranked = number_within_groups(matches, ["row_ix"], "rec_row", "k")
-        fanout = matches.groupBy("row_ix").agg(F.count(F.lit(1)).alias("f"))
-        pairs = ranked.join(fanout, "row_ix")
-        # The match before each match (the last one for the first), whose series the increments need.
-        before = pairs.select(
-            "row_ix", F.col("k").alias("pk"), F.col("rec_row").alias("prev_rec_row")
-        )
-        pk = F.when(F.col("k") > 0, F.col("k") - 1).otherwise(F.col("f") - 1)
-        # Small (one row per match): materialised once so the branches below do not recompute it.
-        pairs = pairs.withColumn("pk", pk).join(before, ["row_ix", "pk"]).drop("pk").checkpoint(eager=True)
-        fanout = pairs.groupBy("row_ix").agg(F.max("f").alias("f"))
-        rec_arrays = rec.select("rec_row", "R")
-        prev_arrays = rec.select(F.col("rec_row").alias("prev_rec_row"), F.col("R").alias("P"))
-        with_single = pairs.filter("f = 1").join(rec_arrays, "rec_row").withColumn("P", F.col("R"))
-        matched_pairs = with_single
-        # Repeated recovered locations need the series of the neighbouring match as well; that
-        # branch (two more lookups into the recovered feed) is planned only when such matches exist.
-        if pairs.filter("f > 1").limit(1).count() > 0:
-            with_multi = pairs.filter("f > 1").join(rec_arrays, "rec_row").join(prev_arrays, "prev_rec_row")
-            matched_pairs = with_single.unionByName(with_multi)
-        matched_pairs = matched_pairs.drop("prev_rec_row")
-        # Rows without a recovered match keep null rec_row, k, f, R and P.
-        panel_pairs = rows.join(matched_pairs, "row_ix", "left")
-    else:
-        fanout = None
-        panel_pairs = (
-            rows.withColumn("rec_row", F.lit(None).cast("bigint"))
-            .withColumn("k", F.lit(None).cast("bigint"))
-            .withColumn("f", F.lit(None).cast("bigint"))
-            .withColumn("R", F.lit(None).cast("array<bigint>"))
-            .withColumn("P", F.lit(None).cast("array<bigint>"))
-        )
-
-    totals = slim.select("row_ix", "is_main", "n_days")
-    if fanout is not None:
-        totals = totals.join(fanout, "row_ix", "left")
-    else:
-        totals = totals.withColumn("f", F.lit(None).cast("bigint"))
     n = F.col("n_days")
 
     def per_table(table: _SlotTable) -> Column:
@@ -247,11 +211,19 @@ def panel_rows(
     total = F.when(F.col("f").isNull(), n.cast("bigint")).otherwise(
         F.when(F.col("is_main"), per_table(main_slots)).otherwise(per_table(surplus_slots))
     )
-    base = (
-        prefix_offsets(totals.select("row_ix", total.alias("total")), "row_ix", "total", "base")
-        .select("row_ix", "base")
-        .checkpoint(eager=True)
+    base = prefix_offsets(slim.select("row_ix", "n_days", total.alias("total")), "row_ix", "total", "base")
+    rows = rows.join(base.select("row_ix", "n_days", "base"), "row_ix").select(
+        "*",
+        F.col("C").isNotNull().alias("is_main"),
+        clean_province(F.col("province_state")).alias("prov_c"),
+        clean_country(F.col("country_region")).alias("country_c"),
+        key.alias("key"),
     )
+    # An inner join on the location, which adaptive execution can split on either side where one repeats often.
+    if matches is not None:
+        panel_pairs = rows.join(matches, "key")
+    else:
+        panel_pairs = rows.select("*", *(F.lit(None).cast(t).alias(c) for c, t in _MATCH_TYPES.items()))
 
     dates = date_array(conf_dates)
 
@@ -264,7 +236,7 @@ def panel_rows(
     )
     k = F.coalesce(F.col("k"), F.lit(0).cast("bigint"))
     usable = F.filter(slots, lambda s: (s["i"] < F.col("n_days")) & (~s["nullrow"] | (k == 0)))
-    exploded = panel_pairs.join(base, "row_ix").select("*", F.inline(usable))
+    exploded = panel_pairs.select("*", F.inline(usable))
 
     i = F.col("i")
     guard = F.col("is_main") & grouped_key_present(F.col("country_c"), F.col("lat"), F.col("lon"))
