@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casefeed.functions.cleaning import null_tokens
-from casefeed.sources.feeds import feed_reader, quoted, with_row_position
+from casefeed.sources.feeds import csv_layout, feed_reader, quoted, with_row_position
 
 # Spark keeps the text of a record here when its fields do not fit the header.
 _MISFIT = "_corrupt_record"
@@ -19,9 +19,10 @@ def delivery_records(spark: SparkSession, path: str, name_column: str = "provinc
     Line breaks inside quotes belong to their record. Only records that do not
     fit the header have their fields counted: the commas left when quoted parts are cut out.
     """
-    header = feed_reader(spark, "csv").load(path).columns
+    options = csv_layout(spark, path)
+    header = feed_reader(spark, "csv", options).load(path).columns
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*header, _MISFIT]])
-    raw = with_row_position(feed_reader(spark, "csv", {"columnNameOfCorruptRecord": _MISFIT}).schema(schema).load(path), "csv")
+    raw = with_row_position(feed_reader(spark, "csv", {**options, "columnNameOfCorruptRecord": _MISFIT}).schema(schema).load(path), "csv")
     bare = F.regexp_replace(_MISFIT, '"[^"]*"', "")
     commas = F.length(bare) - F.length(F.replace(bare, F.lit(",")))
     fields = F.coalesce(commas + 1, F.lit(len(header)))

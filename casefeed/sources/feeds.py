@@ -13,6 +13,7 @@ one row per cell.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -124,11 +125,12 @@ def with_row_position(raw: DataFrame, fmt: str) -> DataFrame:
 
     Parquet exposes the row index inside each file; other formats use the
     split start and a per-split counter. The running offsets are one row per
-    input file (a CSV file is one split, as quoted fields may hold line
-    breaks), so the file listing tells whether they are few enough to broadcast.
+    input file, or per split of a large CSV file, so the file listing and the
+    number of tasks tell whether they are few enough to broadcast.
     """
     files = raw.inputFiles()
-    sized = F.broadcast if len(files) <= BROADCAST_FILES else lambda offsets: offsets
+    splits = len(files) if fmt == "parquet" else max(len(files), raw.rdd.getNumPartitions())
+    sized = F.broadcast if splits <= BROADCAST_FILES else lambda offsets: offsets
     if fmt == "parquet":
         index = F.col("_metadata.row_index")
         if len(files) <= 1:
@@ -174,6 +176,24 @@ def read_feed_headers(
     return tuple(c for c in feed_reader(spark, fmt).load(path).columns if c not in set(id_columns))
 
 
+def records_span_lines(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> bool:
+    """Whether a quoted field of a CSV feed may hold a line break.
+
+    A field that does leaves a line with an odd number of quotes, since quotes inside
+    fields are doubled. The files are searched as plain lines, by many tasks.
+    """
+    given = {k.lower(): v for k, v in (options or {}).items()}
+    if {"encoding", "charset", "escape", "linesep"} & set(given):
+        return True  # lines and quotes are then not what they seem
+    quotes = F.regexp_count("value", F.lit(re.escape(given.get("quote", '"') or '"')))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def csv_layout(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> dict[str, str]:
+    """Reader options under which large CSV files are read by several tasks, if their records allow it."""
+    return {"multiLine": str(records_span_lines(spark, path, options)).lower(), **(options or {})}
+
+
 def feed_reader(spark: SparkSession, fmt: str, options: dict[str, str] | None = None):
     reader = spark.read.format(fmt)
     if fmt == "csv":
@@ -184,7 +204,7 @@ def feed_reader(spark: SparkSession, fmt: str, options: dict[str, str] | None =
             ignoreLeadingWhiteSpace="false",
             ignoreTrailingWhiteSpace="false",
             maxColumns="1000000",
-            multiLine="true",  # quoted names may hold line breaks
+            multiLine="true",  # quoted names may hold line breaks; see csv_layout
         )
     return reader.options(**(options or {}))
 
@@ -211,6 +231,8 @@ def scan_wide_feed(
     `day_slice` keeps only some day columns (for example the last fourteen);
     the others are then never read from storage.
     """
+    if fmt == "csv":
+        options = csv_layout(spark, path, options)
     raw = feed_reader(spark, fmt, options).load(path)
     columns = raw.columns
     if fmt == "csv":
