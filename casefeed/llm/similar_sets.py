@@ -9,8 +9,9 @@ overlaps counted fragment by fragment and summed per pair.
 Exact copies are one text from the start. Within a group of near copies, each text is first
 held against the most central one it has n-grams in common with, and the groups so
 found are held against each other by their most central texts; only texts that this
-leaves in different groups are compared pair by pair. So a group of any size
-costs about as many comparisons as it has texts, and no link between groups is lost.
+leaves in different groups are compared with each other: pair by pair where few share an n-gram,
+and in blocks, whose overlaps one task counts at once, where many do. A block gives as many
+links as connect what it finds, so no link between groups is lost and none is repeated.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ SIMILAR = 75
 _FREQUENT = 50
 #: Most of those kept in memory, the most frequent first; it only affects speed.
 _MOST_FREQUENT = 500_000
+#: Texts that are compared in blocks of about this size where more of them share an n-gram.
+_BLOCK = 32
+#: Bytes of text whose n-grams make one fragment, at most.
+_FRAGMENT_BYTES = 48 << 20
 #: Parts in which the overlap of a pair is counted.
 _PARTS = 4
 _BITS = 24
@@ -56,6 +61,34 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+class _Once:
+    """Gathers pairs of a text and an n-gram, keeping each once however many copies of a text bring it."""
+
+    def __init__(self) -> None:
+        self.owner = self.grams = np.zeros(0, np.int64)
+        self._waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self._n = 0
+
+    def add(self, owner: np.ndarray, grams: np.ndarray) -> None:
+        self._waiting.append((owner.copy(), grams.copy()))
+        self._n += len(owner)
+        if self._n > max(1 << 22, len(self.owner)):
+            self.merged()
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs, in order of the n-grams."""
+        owner, grams = (np.concatenate(x) for x in zip((self.owner, self.grams), *self._waiting))
+        self._waiting, self._n = [], 0
+        order = np.argsort(grams, kind="stable")
+        owner, grams = owner[order], grams[order]
+        equal = grams[1:] == grams[:-1]
+        among = np.flatnonzero(np.append(equal, False) | np.append(False, equal)) if len(grams) else order
+        owner[among] = owner[among][np.lexsort((owner[among], grams[among]))]
+        new = np.append(True, ~equal | (owner[1:] != owner[:-1]))[: len(grams)]
+        self.owner, self.grams = owner[new], grams[new]
+        return self.owner, self.grams
+
+
 def _cut(fragments: int):
     """Task function: n-grams of documents, dealt to the fragments of the global order."""
     names = ["fragment", "kind", "a", "b", "c"]
@@ -106,7 +139,7 @@ def _cut(fragments: int):
 def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Task function over whole fragments: which n-grams have several owners, and how many each owner shares."""
     names = ["kind", "a", "b", "c"]
-    single: list[tuple[np.ndarray, np.ndarray]] = []
+    single = _Once()
     several: list[tuple[np.ndarray, np.ndarray]] = []
 
     def shared(owner: np.ndarray, grams: np.ndarray) -> list[tuple]:
@@ -121,13 +154,13 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield _batch([(kind, a.to_pylist(), b.to_numpy(), c.to_numpy())], names)
             elif kind == _SHARED:
                 yield _batch(shared(a.to_numpy(), b.to_numpy()), names)
+            elif kind == _SINGLE:
+                single.add(a.to_numpy(), b.to_numpy())
             else:
-                (single if kind == _SINGLE else several).append((a.to_numpy().copy(), b.to_numpy().copy()))
+                several.append((a.to_numpy().copy(), b.to_numpy().copy()))
     join = lambda lists: [np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*lists) if lists else ([], []))]
-    owner, grams = join(single)
+    owner, grams = single.merged()
     times, more = join(several)
-    order = np.argsort(grams, kind="stable")
-    owner, grams = owner[order], grams[order]
     starts, lengths = _runs(grams)
     if len(starts):
         differ = np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts)
@@ -184,9 +217,8 @@ def _shared_counts(table: DataFrame, fragments: int) -> DataFrame:
     return parts.repartitionById(fragments, F.col("home")).mapInArrow(total, "mark long, shared long")
 
 
-def _survivors(table: DataFrame, texts: DataFrame) -> DataFrame:
+def _survivors(table: DataFrame, texts: DataFrame, fragments: int) -> DataFrame:
     """(mark, n, grams) of texts that share enough n-grams with others to be similar to one; grams are the shared ones."""
-    fragments = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = _shared_counts(table, fragments)
     able = settle(texts.join(shared, "mark").where(F.col("shared") * 100 >= F.col("n") * SIMILAR).select("mark", "n"))
     low = able.select(F.col("mark").bitwiseAND((2 << _BITS) - 1).cast("int").alias("v")).distinct().toArrow()["v"]
@@ -202,9 +234,11 @@ def _survivors(table: DataFrame, texts: DataFrame) -> DataFrame:
             yield _by_home(owner[keep], grams[keep], fragments)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(a.values.to_numpy().copy(), b.values.to_numpy().copy()) for x in batches for a, b in zip(x.column(1), x.column(2))]
-        if parts:
-            owner, grams = (np.concatenate(x) for x in zip(*parts))
+        gathered = _Once()
+        for batch in batches:
+            gathered.add(*_joined(batch.select(["a", "b"])))
+        owner, grams = gathered.merged()
+        if len(owner):
             order = np.argsort(owner, kind="stable")
             owner, grams = owner[order], grams[order]
             starts, lengths = _runs(owner)
@@ -216,7 +250,7 @@ def _survivors(table: DataFrame, texts: DataFrame) -> DataFrame:
 
     parts = table.where(F.col("kind") == _SHARED).select("a", "b").mapInArrow(gather, f"home int, {_LISTS}")
     whole = parts.repartitionById(fragments, F.col("home")).mapInArrow(assemble, "mark long, grams array<long>")
-    return settle(whole.join(able, "mark").select("mark", "n", "grams"))
+    return settle(whole.join(able, "mark").where(F.size("grams") * 100 >= F.col("n") * SIMILAR).select("mark", "n", "grams"))
 
 
 def _prefixes(sets: DataFrame, common: DataFrame) -> DataFrame:
@@ -276,6 +310,69 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+def _overlaps(a: pa.StructArray, b: pa.StructArray) -> np.ndarray:
+    """How many n-grams each text of one block shares with each of another."""
+    grams, owner = [], []
+    for block in (a, b):
+        lists = block.field("grams")
+        grams.append(lists.flatten().to_numpy())
+        owner.append(np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy()))
+    common = np.intersect1d(*grams)
+    both = np.zeros((len(a), len(b)), dtype=np.int64)
+    for start in range(0, len(common), 1 << 14):
+        part = common[start : start + (1 << 14)]
+        holds = []
+        for size, g, o in zip(both.shape, grams, owner):
+            at = np.minimum(np.searchsorted(part, g), len(part) - 1)
+            known = part[at] == g
+            holds.append(np.zeros((size, len(part)), dtype=np.float32))
+            holds[-1][o[known], at[known]] = 1
+        both += (holds[0] @ holds[1].T).astype(np.int64)
+    return both
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function over pairs of blocks: links that connect the texts which similar pairs connect."""
+    for batch in batches:
+        links: list[tuple[np.ndarray, np.ndarray]] = []
+        for row in range(len(batch)):
+            a, b = (batch.column(k)[row].values for k in (0, 1))
+            both = _overlaps(a, b)
+            sizes = a.field("n").to_numpy()[:, None] + b.field("n").to_numpy()
+            similar = both * 100 >= (sizes - both) * SIMILAR
+            # Each text takes the least label among its partners until nothing changes.
+            left, right, none = np.arange(len(a)), np.full(len(b), len(a)), len(a)
+            while True:
+                lower = np.where(similar, left[:, None], none).min(axis=0)
+                left_lower = np.minimum(left, np.where(similar, lower, none).min(axis=1))
+                if (lower == right).all() and (left_lower == left).all():
+                    break
+                left, right = left_lower, lower
+            first, second = a.field("mark").to_numpy(), b.field("mark").to_numpy()
+            found = right < none
+            links += [(first, first[left]), (second[found], first[right[found]])]
+        ends = [np.concatenate(x) for x in zip(*links)] if links else [np.zeros(0, np.int64)] * 2
+        keep = ends[0] != ends[1]
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in ends], ["a", "b"])
+
+
+def _links_in_blocks(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between the texts that have one of the frequent n-grams (gram, mark, texts) in common.
+
+    Texts are put in blocks by their most frequent n-gram, and blocks that have an n-gram in common
+    are compared whole.
+    """
+    key = shared.groupBy("mark").agg(F.max(F.struct("texts", "gram")).alias("key"))
+    slot = F.pmod(F.xxhash64("mark"), F.ceil(F.col("key.texts") / _BLOCK))
+    placed = settle(key.select("mark", F.xxhash64("key.gram", slot).alias("block")))
+    blocks = sets.join(placed, "mark").groupBy("block").agg(F.collect_list(F.struct("mark", "n", "grams")).alias("texts"))
+    met = shared.join(placed, "mark").select("gram", "block").distinct()
+    pairs = met.toDF("gram", "a").join(met.toDF("gram", "b"), "gram").where("a <= b").select("a", "b").distinct()
+    blocks = settle(blocks)
+    compared = pairs.join(blocks.toDF("a", "texts_a"), "a").join(blocks.toDF("b", "texts_b"), "b")
+    return compared.select("texts_a", "texts_b").mapInArrow(_compare_blocks, "a long, b long")
+
+
 def _links(sets: DataFrame, common: DataFrame) -> DataFrame:
     """Links (a, b) between similar texts, enough of them to connect all that are connected."""
     first = settle(_prefixes(sets, common))
@@ -308,6 +405,10 @@ def _links(sets: DataFrame, common: DataFrame) -> DataFrame:
             .distinct()
         )
         links = settle(links.unionAll(_similar(near, sets)))
+    times = open_.groupBy("gram").agg(F.count("*").alias("texts"))
+    open_ = open_.join(times, "gram")
+    links = links.unionAll(_links_in_blocks(open_.where(F.col("texts") > _BLOCK), sets))
+    open_ = open_.where(F.col("texts") <= _BLOCK)
     # What is left of the smaller text must do for a partner of its own size at least.
     one = open_.select("gram", "mark", "n", "rest", "group").where(F.col("rest") * (100 + SIMILAR) >= F.col("n") * 2 * SIMILAR)
     two = open_.select("gram", "mark", "n", "rest", "group").toDF("gram", "mark_b", "n_b", "rest_b", "group_b")
@@ -331,13 +432,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     empty texts have none and link with nothing. Rows may repeat; a row without
     doc_id keeps a null id and is named by others' ids only. Other columns are left out.
     """
-    fragments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    fragments = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // _FRAGMENT_BYTES)
     dealt = texts.mapInArrow(_cut(fragments), f"fragment int, kind int, {_LISTS}")
     table = settle(dealt.repartitionById(fragments, F.col("fragment")).mapInArrow(_count_shared, f"kind int, {_LISTS}"))
     members = _rows(table, _MEMBER, {"a": "doc_id", "b": "mark", "c": "n_shingles"})
     distinct = members.where("mark <> 0").groupBy("mark").agg(F.max("n_shingles").alias("n"), F.min("doc_id").alias("least"))
-    sets = _survivors(table, distinct)
+    sets = _survivors(table, distinct, fragments)
     roots = connected_components(_links(sets, _rows(table, _COMMON, {"b": "gram", "c": "times"})))
     named = distinct.join(roots, distinct["mark"] == roots["node"], "left").select(
         "mark", "least", F.coalesce("root", "mark").alias("root")
