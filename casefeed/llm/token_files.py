@@ -51,7 +51,8 @@ def encode(numbers: np.ndarray, sizes: np.ndarray) -> tuple[pa.Array, pa.Array]:
     fours = np.zeros(4 * control[-1], dtype=np.uint8)
     fours[place] = extra
     packed = fours[0::4] | fours[1::4] << 2 | fours[2::4] << 4 | fours[3::4] << 6
-    data = numbers.view(np.uint8).reshape(-1, 4)[_BYTES <= extra[:, None]]
+    used = slice(0, int(extra.max(initial=0)) + 1)  # few vocabularies need all four
+    data = numbers.view(np.uint8).reshape(-1, 4)[:, used][_BYTES[used] <= extra[:, None]]
     return _cells(packed, control), _cells(data, _bounds(extra + np.int64(1))[_bounds(sizes)])
 
 
@@ -59,7 +60,8 @@ def decode(control: pa.Array, data: pa.Array, sizes: np.ndarray) -> np.ndarray:
     """The numbers of all documents, one after another."""
     extra = _LENGTHS[_content(control)].reshape(-1)[_in_fours(sizes)[1]]
     numbers = np.zeros((len(extra), 4), dtype=np.uint8)
-    numbers[_BYTES <= extra[:, None]] = _content(data)
+    used = slice(0, int(extra.max(initial=0)) + 1)
+    numbers[:, used][_BYTES[used] <= extra[:, None]] = _content(data)
     return numbers.view("<u4").reshape(-1)
 
 
@@ -92,7 +94,7 @@ def _tokenized(docs: DataFrame, tokenizer: str, end_id: int, kind: type) -> Data
     def encode_texts(batches):
         before, words = 0, word_tokenizer(tokenizer)
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column("text"), 1 << 21):
+            for first, data, offsets in text_slices(batch.column("text")):
                 ids, bounds = words.encode(data, offsets)
                 ids = np.insert(ids.astype(kind), bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))
