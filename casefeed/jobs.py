@@ -18,12 +18,14 @@ from casefeed.plans import outbreaks as O
 from casefeed.plans import panel as P
 from casefeed.plans import places as L
 from casefeed.plans import quality as Q
+from casefeed.plans import refresh as H
 from casefeed.plans import reports as R
 from casefeed.plans import rollups as U
 from casefeed.plans import series as S
 from casefeed.plans import snapshots as N
 from casefeed.session import checkpoint_root, work_folder
 from casefeed.sinks import records as W
+from casefeed.sinks import versions as V
 from casefeed.sources.feeds import ID_COLUMNS, WideFeed, read_feed_headers, scan_table, table_path
 from casefeed.sources.feeds import scan_wide_feed as read_wide_feed
 from casefeed.sources.reports import REPORT_SCHEMA, read_reports
@@ -52,6 +54,18 @@ def _reports(spark: SparkSession, tables: str) -> DataFrame:
     return read_reports(spark, table_path(tables, REPORTS))
 
 
+# The stored panel
+
+
+def incremental_panel(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the panel of the base feeds, refresh it from the later snapshot and the reports, and return what changed."""
+    folder = work_folder(spark, "incremental_panel")
+    deaths, recovered = _stored(spark, tables, DEATHS), _stored(spark, tables, RECOVERED)
+    V.refresh_panel(H.location_months(spark, _stored(spark, tables, CONFIRMED), deaths, recovered), folder)
+    V.refresh_panel(H.location_months(spark, _stored(spark, tables, NEXT), deaths, recovered, _latest(spark, tables)), folder)
+    return V.panel_changes(spark, folder)
+
+
 # Feeds, cells and alignment
 
 
@@ -251,6 +265,11 @@ def reproduction_number(spark: SparkSession, tables: str) -> DataFrame:
     return O.reproduction_number(spark, _feed(spark, tables, CONFIRMED))
 
 
+def outbreak_phases(spark: SparkSession, tables: str) -> DataFrame:
+    """Phases of growth, plateau and decline of each country's outbreak."""
+    return O.outbreak_phases(spark, _feed(spark, tables, CONFIRMED))
+
+
 def fatality_delay(spark: SparkSession, tables: str) -> DataFrame:
     """Days by which deaths trail cases, and the share of cases that die, per country."""
     return O.fatality_delay(_feed(spark, tables, CONFIRMED), _feed(spark, tables, DEATHS))
@@ -336,6 +355,11 @@ def _latest(spark: SparkSession, tables: str) -> DataFrame:
     return R.latest_reports(R.valid_records(_reports(spark, tables)))
 
 
+def reports_known_at(spark: SparkSession, tables: str) -> DataFrame:
+    """The counts as they were known at each past midnight, beside those known now."""
+    return R.known_at_midnights(R.valid_records(_reports(spark, tables)))
+
+
 def live_increments(spark: SparkSession, tables: str) -> DataFrame:
     """New counts per location, feed and reported day from the live reports and the base feeds."""
     last = slice(-1, None)

@@ -7,9 +7,12 @@ across tasks, so all later steps run on one short array per country.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +49,70 @@ def national_increments(feed: WideFeed) -> DataFrame:
     return by_day.select("Country", F.transform(days, lambda t: F.coalesce(F.try_element_at("by_day", t), F.lit(0))).alias("new"))
 
 
+def divide_into_phases(y: np.ndarray, shortest: int, price: float, even: float = 1e-9) -> list[tuple[int, int, float]]:
+    """Cut a series into phases, each close to a line; returns (first, last, slope) of each.
+
+    A phase costs ``price`` and its squared distance from its own line. The cheapest division wins; of
+    those within ``even`` of it the one with the fewest phases, then with the earliest starts. A series
+    shorter than ``shortest`` is one phase.
+    """
+    n = len(y)
+    shortest = min(shortest, n)
+    t = np.arange(n, dtype=float)
+    level = y - y.mean()  # keeps the sums small
+    sums = [np.concatenate([[0.0], np.cumsum(x)]) for x in (t, level, t * t, t * level, level * level)]
+    first, end = np.meshgrid(np.arange(n), np.arange(1, n + 1), indexing="ij")
+    size = np.maximum(end - first, 1)
+    st, sy, stt, sty, syy = (s[end] - s[first] for s in sums)
+    tt, ty, yy = stt - st * st / size, sty - st * sy / size, syy - sy * sy / size
+    slope = np.divide(ty, tt, out=np.zeros_like(ty), where=tt > 1e-12)
+    cost = np.where(end - first >= shortest, price + np.maximum(yy - slope * ty, 0.0), np.inf)  # [first, end - 1]
+    # rest[k][s]: the least cost of dividing what follows s into k phases.
+    rest = [np.append(np.full(n, np.inf), 0.0)]
+    for _ in range(n // shortest):
+        rest.append(np.append((cost + rest[-1][1:]).min(axis=1), np.inf))
+    limit = min(r[0] for r in rest) + even
+    phases, start, spent = [], 0, 0.0
+    for left in reversed(range(next(k for k, r in enumerate(rest) if r[0] <= limit))):
+        stop = int(np.flatnonzero(spent + cost[start] + rest[left][1:] <= limit)[0]) + 1
+        phases.append((start, stop - 1, float(slope[start, stop - 1])))
+        spent += cost[start, stop - 1]
+        start = stop
+    return phases
+
+
+def outbreak_phases(spark: SparkSession, feed: WideFeed, shortest: int = 14, price: float = 2.0) -> DataFrame:
+    """Phases of growth, plateau and decline of each country, from the logarithm of its weekly mean of new cases.
+
+    A phase grows or declines if that moves by more than 0.01 a day, about one percent. Each country is one short array by
+    then, which a task divides on its own.
+    """
+    weekly = F.transform(
+        "new",
+        lambda _v, t: F.aggregate(
+            F.slice("new", F.greatest(t - 5, F.lit(1)), F.least(t + 1, F.lit(7))), F.lit(0.0), lambda a, v: a + F.greatest(v, F.lit(0))
+        )
+        / F.least(t + 1, F.lit(7)),
+    )
+    curves = national_increments(feed).select("Country", F.transform(weekly, lambda m: F.log1p(m)).alias("y"))
+
+    def divide(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            rows = [
+                (country, k, *phase)
+                for country, y in zip(frame["Country"], frame["y"])
+                for k, phase in enumerate(divide_into_phases(np.asarray(y, dtype=float), shortest, price), 1)
+            ]
+            yield pd.DataFrame(rows, columns=["Country", "phase", "first", "last", "slope"])
+
+    found = curves.mapInPandas(divide, "Country string, phase int, first int, last int, slope double")
+    dates = date_array(header_dates(spark, feed.headers))
+    kind = F.when(F.col("slope") > 0.01, "growth").when(F.col("slope") < -0.01, "decline").otherwise("plateau")
+    return found.select(
+        "Country", "phase", F.get(dates, F.col("first")).alias("start_date"), F.get(dates, F.col("last")).alias("end_date"), "slope", kind.alias("kind")
+    )
+
+
 def reproduction_number(spark: SparkSession, feed: WideFeed) -> DataFrame:
     """New cases of the last seven days over the infectious pressure on those days, per country and day.
 
