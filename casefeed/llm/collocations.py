@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casefeed.llm.frequent import MOST_BITS, FrequentKeys, bucket_of, frequent_keys
 from casefeed.llm.words import find_words, mix, text_slices, word_bytes
 from casefeed.session import settle
 
@@ -28,10 +29,6 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PARTITION_BYTES = 64 << 20
 #: Bytes of text taken at a time.
 _SLICE_BYTES = 1 << 20
-#: Phrase occurrences that a task gathers before it sends their counts on.
-_GATHERED = 1 << 21
-#: Most bits of the map of survivors (64 MB); a fuller map lets more rare phrases through to be counted.
-_MOST_BITS = 29
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 _IN_WORDS = word_bytes(punctuation=True)
@@ -84,18 +81,13 @@ def _phrases_of(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tup
                 yield first, _Phrases(*piece, codes[first : first + len(offsets) - 1], longest), batch
 
 
-def _bucket(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """The hash partition, out of 2 ** bits."""
-    return (hashes >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
-
-
 def _occurrences(texts: DataFrame, longest: int, bits: int) -> DataFrame:
     """(lang, bucket, n): words of each language, and phrase occurrences of each hash partition."""
 
     def count(batches):
         buckets, languages = np.zeros(1 << bits, dtype=np.int64), {}
         for first, phrases, batch in _phrases_of(batches, longest):
-            buckets += np.bincount(_bucket(phrases.hashes(), bits), minlength=1 << bits)
+            buckets += np.bincount(bucket_of(phrases.hashes(), bits), minlength=1 << bits)
             names = batch.column("lang").slice(first, len(phrases.words)).to_pylist()
             for name, n in zip(names, np.diff(phrases.words.bounds).tolist()):
                 languages[name] = languages.get(name, 0) + n
@@ -108,86 +100,6 @@ def _occurrences(texts: DataFrame, longest: int, bits: int) -> DataFrame:
     return settle(found.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
 
 
-class Summary:
-    """A Misra-Gries summary of at most ``capacity`` counters; ``lost`` bounds what any counter lacks."""
-
-    def __init__(self, capacity: int):
-        self.capacity, self.lost = capacity, 0
-        self.keys, self.counts = np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64)
-        self._waiting: list[tuple[np.ndarray, np.ndarray]] = []
-        self._n = 0
-
-    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Merge another summary's counters in; they wait until merging them pays."""
-        self._waiting.append((keys, counts))
-        self._n += len(keys)
-        if self._n > max(len(self.keys), 1 << 18):
-            self.merge()
-
-    def merge(self) -> None:
-        keys = np.concatenate([self.keys, *(k for k, _ in self._waiting)])
-        counts = np.concatenate([self.counts, *(c for _, c in self._waiting)])
-        self._waiting, self._n = [], 0
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        first = np.flatnonzero(np.diff(keys, prepend=keys[:1] + np.uint32(1))) if len(keys) else order
-        keys, counts = keys[first], np.add.reduceat(counts, first) if len(first) else counts
-        if len(keys) > self.capacity:
-            least = np.partition(counts, -self.capacity - 1)[-self.capacity - 1]
-            self.lost += int(least)
-            keys, counts = keys[counts > least], counts[counts > least] - least
-        self.keys, self.counts = keys, counts
-
-
-def _survivors(texts: DataFrame, longest: int, least: int, bits: int, masses: dict[int, int], map_bits: int) -> np.ndarray:
-    """A bit map with a bit set for every phrase that occurs ``least`` times or more, and for few others."""
-    sent = np.min_scalar_type(least)
-
-    def counters(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, counts = np.unique(np.concatenate(gathered), return_counts=True)
-        counts = np.minimum(counts, least).astype(sent)  # a phrase that reaches the limit here is safe
-        keys = (hashes << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
-        buckets, first = np.unique(_bucket(hashes, bits), return_index=True)
-        ends = [*first[1:].tolist(), len(keys)]
-        cuts = list(zip(first.tolist(), ends))
-        return pa.record_batch(
-            [pa.array(buckets, pa.int32()), pa.array([keys[a:b].tobytes() for a, b in cuts], pa.binary()),
-             pa.array([counts[a:b].tobytes() for a, b in cuts], pa.binary())],
-            ["bucket", "keys", "counts"],
-        )
-
-    def deal(batches):
-        gathered, n = [], 0
-        for _, phrases, _ in _phrases_of(batches, longest):
-            gathered.append(phrases.hashes())
-            n += len(gathered[-1])
-            if n >= _GATHERED:
-                yield counters(gathered)
-                gathered, n = [], 0
-        if n:
-            yield counters(gathered)
-
-    def summarise(batches):
-        summaries: dict[int, Summary] = {}
-        for batch in batches:
-            for bucket, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                summary = summaries.setdefault(bucket, Summary(masses[bucket] // least + 1))
-                summary.add(np.frombuffer(keys, dtype=np.uint32), np.frombuffer(counts, dtype=sent).astype(np.int64))
-        for bucket, summary in summaries.items():
-            summary.merge()
-            kept = summary.keys[summary.counts + summary.lost >= least]
-            cells = np.zeros(1 << (map_bits - bits), dtype=bool)
-            cells[kept >> np.uint32(32 - map_bits + bits)] = True
-            yield pa.record_batch([pa.array([bucket], pa.int32()), pa.array([np.packbits(cells).tobytes()], pa.binary())], ["bucket", "cells"])
-
-    dealt = texts.mapInArrow(deal, "bucket int, keys binary, counts binary").repartitionById(1 << bits, "bucket")
-    bit_map = np.zeros(1 << (map_bits - 3), dtype=np.uint8)
-    width = len(bit_map) >> bits
-    for bucket, cells in dealt.mapInArrow(summarise, "bucket int, cells binary").collect():
-        bit_map[bucket * width : (bucket + 1) * width] = np.frombuffer(cells, dtype=np.uint8)
-    return bit_map
-
-
 def _joined(buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """The strings ``buffer[start:end]``."""
     sizes = end - start
@@ -220,20 +132,22 @@ def frequent_phrases(docs: DataFrame, longest: int = 3, least: int = 10) -> tupl
     bits = max(2, (size // _PARTITION_BYTES).bit_length())
     occurrences = _occurrences(texts, longest, bits)
     masses = dict(occurrences.where("bucket is not null").select("bucket", "n").collect())
-    map_bits = min(_MOST_BITS, max(bits + 10, (sum(masses.values()) // 4).bit_length()))
-    spark = docs.sparkSession
-    bit_map = spark.sparkContext.broadcast(_survivors(texts, longest, least, bits, masses, map_bits))
+    map_bits = min(MOST_BITS, max(bits + 10, (sum(masses.values()) // 4).bit_length()))
+
+    def hashes_of(batches):
+        return (phrases.hashes() for _, phrases, _ in _phrases_of(batches, longest))
+
+    capacity = {bucket: n // least + 1 for bucket, n in masses.items()}
+    known: FrequentKeys = frequent_keys(texts, hashes_of, least, bits, map_bits, capacity)
 
     def count(batches):
         for first, phrases, batch in _phrases_of(batches, longest):
             text, begin = _spaced(phrases)
             names = batch.column("lang")
             for length, (at, hashes) in enumerate(phrases.by_length, 1):
-                cell = hashes >> np.uint64(64 - map_bits)
-                bit = np.uint8(128) >> (cell & np.uint64(7)).astype(np.uint8)
-                known = (bit_map.value[cell >> np.uint64(3)] & bit) > 0
-                _, index, counts = np.unique(hashes[known], return_index=True, return_counts=True)
-                at = at[known][index]
+                held = known.hold(hashes)
+                _, index, counts = np.unique(hashes[held], return_index=True, return_counts=True)
+                at = at[held][index]
                 yield pa.record_batch(
                     [names.take(pa.array(first + phrases.text_of[at])), pa.array(np.full(len(at), length, dtype=np.int32)),
                      _joined(text, begin[at], begin[at + length] - 1), pa.array(counts.astype(np.int64))],

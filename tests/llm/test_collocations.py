@@ -8,7 +8,8 @@ from collections import Counter
 
 import numpy as np
 
-from casefeed.llm.collocations import Summary, collocations
+from casefeed.llm.collocations import collocations
+from casefeed.llm.frequent import Summary
 
 
 def brute_force(rows: list[tuple], longest: int, least: int, best: int) -> list[tuple]:
