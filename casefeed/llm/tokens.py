@@ -53,17 +53,18 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, bytes] = {}
         self.pool, self.starts = array("I"), array("q", [0])
 
-    def _encode(self, word: str) -> list[int]:
+    def _encode(self, word: str) -> bytes:
+        """The word's ids as unsigned 32-bit numbers, which take far less memory than a list."""
         if not _SIMPLE.fullmatch(word):
-            return self.whole.encode(word, add_special_tokens=False).ids
-        ids: list[int] = []
+            return array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
+        ids = b""
         for piece in self.split.findall(word.lower()):
             if (found := self.pieces.get(piece)) is None:
                 text = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-                found = self.pieces[piece] = [t.id for t in self.model.tokenize(text)]
+                found = self.pieces[piece] = array("I", [t.id for t in self.model.tokenize(text)]).tobytes()
             ids += found
         return ids
 
@@ -82,7 +83,7 @@ class WordTokenizer:
             at = known.get(h)
             if at is None:
                 at = known[h] = len(self.starts) - 1
-                self.pool.extend(self._encode(raw[words.start[first[i]] : words.end[first[i]]].decode()))
+                self.pool.frombytes(self._encode(raw[words.start[first[i]] : words.end[first[i]]].decode()))
                 self.starts.append(len(self.pool))
             entry[i] = at
         pool, starts = np.array(self.pool, dtype=np.uint32), np.array(self.starts, dtype=np.int64)
