@@ -35,6 +35,10 @@ def bigint_array(values: Sequence[int]) -> Column:
     return _constant(values, "bigint")
 
 
+def double_array(values: Sequence[float]) -> Column:
+    return _constant(values, "double")
+
+
 def string_array(values: Sequence[str]) -> Column:
     return _constant(values, "string")
 

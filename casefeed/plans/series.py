@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casefeed.functions.cleaning import clean_country
-from casefeed.functions.literals import date_array, string_array
+from casefeed.functions.literals import date_array, double_array, string_array
 from casefeed.operators.increments import grouped_key_present, series_diff, series_increments
 from casefeed.plans import reference_sql as RS
 from casefeed.plans.panel import header_dates
@@ -257,13 +257,16 @@ def forecast_new_cases(
     n = F.size("pts").cast("double")
     t_mean = F.aggregate("pts", F.lit(0.0), lambda acc, p: acc + p["t"]) / n
     y_mean = F.aggregate("pts", F.lit(0.0), lambda acc, p: acc + p["y"]) / n
-    last_t = F.lit(float(feed.days - 1))
+    last_t = F.array_max(F.transform("pts", lambda p: p["t"]))
     level = F.when(F.size("pts") > 0, y_mean + F.col("slope") * (last_t - t_mean + F.lit(3.0)))
-    steps = [sum(damping**k for k in range(1, h + 1)) for h in range(1, horizon + 1)]
-    ahead = F.explode(
-        F.arrays_zip(F.sequence(F.lit(1), F.lit(horizon)).alias("horizon"), F.array(*[F.lit(x) for x in steps]).alias("step"))
+    # The slope fades from the last known day on, so it does not run on through a gap before the forecast.
+    steps = [sum(damping**k for k in range(1, h + 1)) for h in range(feed.days + horizon + 1)]
+    gap = F.coalesce(F.lit(feed.days - 1) - last_t.cast("int"), F.lit(0))
+    ahead = F.transform(
+        F.sequence(F.lit(1), F.lit(horizon)),
+        lambda h: F.struct(h.alias("horizon"), F.get(double_array(steps), h + F.col("gap")).alias("step")),
     )
-    out = fitted.select("loc_id", level.alias("level"), "slope", ahead.alias("h"))
+    out = fitted.select("loc_id", level.alias("level"), "slope", gap.alias("gap")).select("loc_id", "level", "slope", F.explode(ahead).alias("h"))
     start = F.lit(last_date) if last_date is not None else F.lit(None).cast("date")
     return out.select(
         "loc_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import os
@@ -114,3 +115,19 @@ def test_forecast_beats_naive_on_held_out_days(spark, scratch):
             naive_err += abs((totals[45] - totals[44]) - actual) / actual
     assert model_err < naive_err
     assert model_err / (len(rows) * 14) < 0.15
+
+
+def test_a_gap_before_the_forecast_adds_no_growth(spark, scratch):
+    # Invented: strong growth for 40 days, then 80 days without data.
+    start = dt.date(2022, 1, 1)
+    headers = [f"d_{start + dt.timedelta(days=i):%Y_%m_%d}" for i in range(120)]
+    totals = [round(100 * math.exp(0.09 * t)) for t in range(40)]
+    feeds = []
+    for name, days in (("known", 40), ("gap", 120)):
+        path = write_text(scratch, f"{name}.csv", feed_csv([("p", "X", 1.0, 1.0, *totals, *[None] * (days - 40))], headers[:days]))
+        feeds.append(scan_wide_feed(spark, path, fmt="csv", id_columns=CSV_IDS))
+    known = {r["Date"]: r["forecast"] for r in forecast_new_cases(spark, feeds[0], horizon=94).collect()}
+    late = {r["Date"]: r["forecast"] for r in forecast_new_cases(spark, feeds[1], horizon=14).collect()}
+    assert len(late) == 14
+    for day, value in late.items():
+        assert 0 < value <= known[day]
