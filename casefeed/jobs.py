@@ -30,7 +30,7 @@ from casefeed.sources.feeds import ID_COLUMNS, WideFeed, read_feed_headers, scan
 from casefeed.sources.feeds import scan_wide_feed as read_wide_feed
 from casefeed.sources.reports import REPORT_SCHEMA, read_reports
 from casefeed.streaming import reports as SR
-from casefeed.streaming.tables import merge_into_series, read_table, write_partitioned
+from casefeed.streaming.tables import merge_into_series, part_names, read_parts, replace_parts
 
 CONFIRMED, DEATHS, RECOVERED, NEXT, REPORTS = (
     "confirmed_wide",
@@ -393,10 +393,10 @@ def merge_reports_into_series(spark: SparkSession, tables: str) -> DataFrame:
     """Store the long confirmed series, merge the latest confirmed reports into it, return the table."""
     folder = work_folder(spark, "merge_reports_into_series")
     series = R.long_series(spark, _stored(spark, tables, CONFIRMED))
-    write_partitioned(series, folder, ["day"], dynamic=False)
+    replace_parts(series, folder, ["day"], part_names(series, ["day"]))
     updates = _latest(spark, tables).filter(F.col("feed") == "confirmed").select(*ID_COLUMNS, "day", F.col("count").alias("Confirmed"))
     merge_into_series(updates, folder, [*ID_COLUMNS, "day"], "Confirmed", "day")
-    return read_table(spark, folder).select("loc_id", *ID_COLUMNS, "day", "Confirmed")
+    return read_parts(spark, folder).select("loc_id", *ID_COLUMNS, "day", "Confirmed")
 
 
 # The report log (streaming)
@@ -421,12 +421,12 @@ def _ingest(spark: SparkSession, tables: str) -> str:
 
 def report_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the report log into a table of typed, de-duplicated valid records."""
-    return read_table(spark, f"{_ingest(spark, tables)}/records")
+    return SR.ingested_records(spark, f"{_ingest(spark, tables)}/records")
 
 
 def report_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the report log and return the quarantined messages with their reason."""
-    return read_table(spark, f"{_ingest(spark, tables)}/quarantine")
+    return SR.quarantined_messages(spark, f"{_ingest(spark, tables)}/quarantine")
 
 
 _LATEST_COLUMNS = [*ID_COLUMNS, "feed", "day", "count", "report_id", "received_at", "n_versions"]
@@ -439,14 +439,14 @@ def latest_reports(spark: SparkSession, tables: str) -> DataFrame:
         spark, *_report_log(spark, tables), f"{folder}/table", f"{folder}/checkpoint"
     )
     query.awaitTermination()
-    return read_table(spark, f"{folder}/table", SR.LATEST_SCHEMA).select(*_LATEST_COLUMNS)
+    return SR.current_counts(spark, f"{folder}/table").select(*_LATEST_COLUMNS)
 
 
 def latest_reports_watermarked(spark: SparkSession, tables: str) -> DataFrame:
     """Current counts per location, feed and day with a three-day lateness limit; later records are kept aside."""
     folder = work_folder(spark, "latest_reports_watermarked")
     query = SR.start_latest_reports_watermarked(
-        spark, *_report_log(spark, tables), f"{folder}/records", f"{folder}/late", f"{folder}/checkpoint"
+        spark, *_report_log(spark, tables), f"{folder}/table", f"{folder}/late", f"{folder}/checkpoint"
     )
     query.awaitTermination()
-    return SR.latest_in_time(spark, f"{folder}/records").select(*_LATEST_COLUMNS)
+    return SR.current_counts(spark, f"{folder}/table").select(*_LATEST_COLUMNS)

@@ -6,13 +6,15 @@ import os
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from casefeed import jobs
 from casefeed.plans import reports as R
 from casefeed.sources.reports import read_reports
 from casefeed.streaming import reports as SR
-from casefeed.streaming.tables import merge_into_series, read_table
+from casefeed.streaming import tables as T
 
 from compare import _norm
 
@@ -48,9 +50,9 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, data_dir, scratch):
     SR.start_report_ingest(*args).awaitTermination()
     reports = read_reports(spark, os.path.join(log, "*.parquet"))
     cols = ["report_id", "feed", "province_state", "country_region", "lat", "lon", "day", "count", "received_at"]
-    assert _rows(read_table(spark, f"{out}/records"), cols) == _rows(R.valid_records(reports), cols)
+    assert _rows(SR.ingested_records(spark, f"{out}/records"), cols) == _rows(R.valid_records(reports), cols)
     qcols = ["report_id", "reason", "raw_date", "raw_count"]
-    assert _rows(read_table(spark, f"{out}/quarantine"), qcols) == _rows(R.quarantined(reports), qcols)
+    assert _rows(SR.quarantined_messages(spark, f"{out}/quarantine"), qcols) == _rows(R.quarantined(reports), qcols)
 
 
 LATEST = ["province_state", "country_region", "lat", "lon", "feed", "day", "count", "report_id", "received_at", "n_versions"]
@@ -65,7 +67,7 @@ def test_latest_reports_stream_equals_batch(spark, data_dir, scratch):
         SR.start_latest_reports(spark, log, "*.parquet", f"{out}/table", f"{out}/ckpt", max_files=1).awaitTermination()
     reports = read_reports(spark, os.path.join(log, "*.parquet"))
     expected = R.latest_reports(R.valid_records(reports))
-    assert _rows(read_table(spark, f"{out}/table"), LATEST) == _rows(expected, LATEST)
+    assert _rows(SR.current_counts(spark, f"{out}/table"), LATEST) == _rows(expected, LATEST)
 
 
 def test_lateness_limit_does_not_depend_on_order_or_batching(spark, data_dir, scratch):
@@ -80,7 +82,7 @@ def test_lateness_limit_does_not_depend_on_order_or_batching(spark, data_dir, sc
             os.utime(os.path.join(log, file), (1_600_000_000 + i, 1_600_000_000 + i))
         args = (spark, log, "*.parquet", f"{base}/table", f"{base}/late", f"{base}/ckpt")
         SR.start_latest_reports_watermarked(*args, max_files=1).awaitTermination()
-        assert _rows(SR.latest_in_time(spark, f"{base}/table"), LATEST) == expected
+        assert _rows(SR.current_counts(spark, f"{base}/table"), LATEST) == expected
         assert sorted(r["report_id"] for r in SR.late_records(spark, f"{base}/late").collect()) == sorted(late)
 
 
@@ -94,24 +96,54 @@ def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch):
         assert _rows(got, got.columns) == _rows(job(spark, single), got.columns)
 
 
-def test_merge_into_series_is_idempotent(spark, scratch):
+def _stop(*_):
+    raise RuntimeError("made up: the job is ended between writing and switching")
+
+
+def test_latest_reports_survive_a_stop_between_writing_and_switching(spark, data_dir, scratch, monkeypatch):
+    log = _split_log(data_dir, scratch, 3)
+    args = (spark, log, "*.parquet", f"{scratch}/table", f"{scratch}/ckpt")
+    switch, seen = T._switch, []
+
+    def stop_at_second(*entries):
+        seen.append(len(seen))
+        (_stop if len(seen) == 2 else switch)(*entries)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(T, "_switch", stop_at_second)
+        with pytest.raises(StreamingQueryException):
+            SR.start_latest_reports(*args, max_files=1).awaitTermination()
+    first = R.latest_reports(R.valid_records(read_reports(spark, os.path.join(log, "part-000.parquet"))))
+    assert _rows(SR.current_counts(spark, f"{scratch}/table"), LATEST) == _rows(first, LATEST)
+    SR.start_latest_reports(*args, max_files=1).awaitTermination()
+    expected = R.latest_reports(R.valid_records(read_reports(spark, os.path.join(log, "*.parquet"))))
+    assert _rows(SR.current_counts(spark, f"{scratch}/table"), LATEST) == _rows(expected, LATEST)
+
+
+def test_merge_into_series_is_idempotent_and_safe_to_stop(spark, scratch, monkeypatch):
     table = os.path.join(scratch, "series")
     # Invented rows: two stored copies of one location key, one other location.
     stored = spark.createDataFrame(
         [(0, "a", "X", 1.0, None, "2023-01-01", 5), (1, "a", "X", 1.0, None, "2023-01-01", 6), (2, "b", "Y", 2.0, 3.0, "2023-01-01", 7)],
         "loc_id long, province_state string, country_region string, lat double, lon double, day string, Confirmed long",
     ).withColumn("day", F.to_date("day"))
-    stored.write.partitionBy("day").parquet(table)
+    T.replace_parts(stored, table, ["day"], T.part_names(stored, ["day"]))
     updates = spark.createDataFrame(
         [("a", "X", 1.0, None, "2023-01-01", 50), ("c", "Z", None, None, "2023-01-02", 9)],
         "province_state string, country_region string, lat double, lon double, day string, Confirmed long",
     ).withColumn("day", F.to_date("day"))
     keys = ["province_state", "country_region", "lat", "lon", "day"]
     cols = ["loc_id", *keys, "Confirmed"]
-    merge_into_series(updates, table, keys, "Confirmed", "day")
-    once = _rows(read_table(spark, table), cols)
-    merge_into_series(updates, table, keys, "Confirmed", "day")
-    assert _rows(read_table(spark, table), cols) == once
+    before = _rows(T.read_parts(spark, table), cols)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(T, "_switch", _stop)
+        with pytest.raises(RuntimeError):
+            T.merge_into_series(updates, table, keys, "Confirmed", "day")
+    assert _rows(T.read_parts(spark, table), cols) == before
+    T.merge_into_series(updates, table, keys, "Confirmed", "day")
+    once = _rows(T.read_parts(spark, table), cols)
+    T.merge_into_series(updates, table, keys, "Confirmed", "day")
+    assert _rows(T.read_parts(spark, table), cols) == once
     assert [r[-1] for r in once if r[1] == "a"] == [50, 50]
     assert any(r[0] is None and r[1] == "c" and r[-1] == 9 for r in once)
 
@@ -128,4 +160,4 @@ def test_latest_reports_restart_mid_log(spark, data_dir, scratch):
     SR.start_latest_reports(spark, log, "*.parquet", f"{out}/table", f"{out}/ckpt", max_files=1).awaitTermination()
     reports = read_reports(spark, os.path.join(log, "*.parquet"))
     expected = R.latest_reports(R.valid_records(reports))
-    assert _rows(read_table(spark, f"{out}/table"), LATEST) == _rows(expected, LATEST)
+    assert _rows(SR.current_counts(spark, f"{out}/table"), LATEST) == _rows(expected, LATEST)
