@@ -55,7 +55,8 @@ FURTHER_RULES = (
     Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    # Only where a run of such characters begins, so a long run is searched once.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
     Rule("url_login", r"://[^\s/:@]{1,100}:[^\s/:@]{3,100}@"),
 )
 RULES = BASE_RULES + FURTHER_RULES
