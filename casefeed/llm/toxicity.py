@@ -85,9 +85,12 @@ def fit_linear(rows: Rows, earlier: np.ndarray, target: np.ndarray, steps: int =
     return model
 
 
-def fit_chain(rows: Rows, targets: np.ndarray) -> list[LinearModel]:
-    """One model per column of ``targets``, each fed with out-of-fold predictions of the columns before."""
-    fold = np.arange(len(rows)) % FOLDS
+def fit_chain(rows: Rows, targets: np.ndarray, texts: np.ndarray) -> list[LinearModel]:
+    """One model per column of ``targets``, each fed with out-of-fold predictions of the columns before.
+
+    ``texts`` has one number per text; rows with the same one lie in the same fold.
+    """
+    fold = np.unique(texts, return_inverse=True)[1] % FOLDS
     earlier, chain = np.zeros((len(rows), 0)), []
     for target in targets.T:
         chain.append(fit_linear(rows, earlier, target))
@@ -112,15 +115,16 @@ def predict_chain(chain: list[LinearModel], rows: Rows) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, categories: list[str], per_class: int = TRAINING_ROWS):
     """Fit a chain on a bounded sample: at most ``per_class`` labelled ids per value of the last category.
 
-    ``categories`` are 0/1 columns of ``labels`` in the order of the chain.
+    ``categories`` are 0/1 columns of ``labels`` in the order of the chain. Rows that repeat a
+    text count each, and no prediction that the chain learns from has seen a copy.
     """
     sample = labelled_sample(docs, labels, [categories[-1], *categories[:-1]], per_class)
-    sample = sample.orderBy(F.xxhash64("text"), *categories).toArrow()
+    sample = sample.withColumn("text_hash", F.xxhash64("text")).orderBy("text_hash", *categories).toArrow()
     parts = [word_features(data, offsets) for _, data, offsets in text_slices(sample["text"])]
     sizes = np.concatenate([np.diff(p.bounds) for p in parts] or [np.zeros(0, dtype=int)])
     index = np.concatenate([p.index for p in parts] or [np.zeros(0, dtype=int)])
     targets = np.column_stack([sample[c].to_numpy() for c in categories]).astype(float)
-    return fit_chain(Rows(index, np.concatenate([[0], np.cumsum(sizes)])), targets)
+    return fit_chain(Rows(index, np.concatenate([[0], np.cumsum(sizes)])), targets, sample["text_hash"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, chain: list[LinearModel], categories: list[str]) -> DataFrame:
