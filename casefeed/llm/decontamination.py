@@ -7,6 +7,7 @@ that partition. An item and the window that holds it share some of their
 minimum hashes almost surely (recall over 0.99 for items held to three quarters).
 The smallest items have too few shingles for that and are looked up by shingles of
 their own, so many that a document with three quarters of the item holds one of them.
+They are those that the fewest items share, so a common phrase leads to no item.
 Candidates are then verified by exact containment of their shingles.
 
 Tasks over documents carry two bit maps of fixed size, made from the items'
@@ -47,7 +48,7 @@ def _in_map(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def index_items(items: DataFrame) -> DataFrame:
-    """Per benchmark item: item_id, its size partition, distinct shingles and signature keys.
+    """Per benchmark item: item_id, its size partition, distinct shingles and signature keys (none for the smallest).
 
     Items without words are left out; an item under five words is one shingle and
     is found only in documents that consist of it.
@@ -62,10 +63,7 @@ def index_items(items: DataFrame) -> DataFrame:
                 for d in np.flatnonzero(np.diff(bounds)):
                     own = np.unique(hashes[bounds[d] : bounds[d + 1]])
                     level = max(0, int(np.ceil(np.log2(len(own) / _BLOCK))))
-                    if level:
-                        keys = _signature_keys((own[:, None] * _FACTORS).min(axis=0)[None], level)[0]
-                    else:  # one more than a document may lack
-                        keys = own[: len(own) * (100 - CONTAINED) // 100 + 1].astype(np.int64)
+                    keys = _signature_keys((own[:, None] * _FACTORS).min(axis=0)[None], level)[0] if level else []
                     rows.append((names[first + d], level, own.astype(np.int64), keys))
             types = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             columns = list(zip(*rows)) or [[]] * 4
@@ -77,6 +75,18 @@ def index_items(items: DataFrame) -> DataFrame:
     )
 
 
+def with_lookups(index: DataFrame) -> DataFrame:
+    """Indexed items, the smallest with their rarest shingles as keys: one more than a document may lack."""
+    index = settle(index.withColumn("row", F.monotonically_increasing_id()))
+    small = index.where("level = 0").select("row", F.explode("shingles").alias("shingle"))
+    shared = small.groupBy("shingle").agg(F.count(F.lit(1)).alias("items"))
+    rarest = F.array_sort(F.collect_list(F.struct("items", "shingle")))
+    lookups = small.join(shared, "shingle").groupBy("row").agg(rarest.alias("rarest"))
+    needed = F.floor(F.size("rarest") * (100 - CONTAINED) / 100).cast("int") + 1
+    lookups = lookups.select("row", F.slice("rarest", 1, needed)["shingle"].alias("lookups"))
+    return settle(index.join(lookups, "row", "left").withColumn("keys", F.coalesce("lookups", "keys")).drop("row", "lookups"))
+
+
 def _bit_map(values: DataFrame) -> np.ndarray:
     """Packed bits set for the low bits of all values; at most 2 ** 24 of them reach the driver."""
     low = values.toDF("v").select(F.col("v").bitwiseAND((1 << _BITS) - 1).cast("int").alias("v")).distinct()
@@ -123,7 +133,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     nothing; repeated documents or items give one row per pair of ids; other
     columns are left out.
     """
-    index = settle(index_items(items))
+    index = with_lookups(index_items(items))
     levels = [r[0] for r in index.select("level").distinct().collect()]
     if not levels:
         return docs.select(F.col("doc_id").cast("long"), F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("containment")).limit(0)
