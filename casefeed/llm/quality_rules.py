@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casefeed.llm.joins import without_ids
+from casefeed.llm.joins import measured, without_ids
 from casefeed.session import settle
 
 LEAST_WORDS = 50
@@ -161,9 +161,10 @@ def judge(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")
     )
-    measured = settle(text_statistics(docs).withColumn("base_failed", failed)).withColumns(_vector())
-    normal = measured.where(~F.col("base_failed"))
-    groups = settle(_groups(normal))
+    rated = settle(text_statistics(docs).withColumn("base_failed", failed)).withColumns(_vector())
+    normal = rated.where(~F.col("base_failed"))
+    # Lists with a row per group are sent to the documents if they are short, so that a large group stays spread.
+    groups = measured(_groups(normal))
 
     def grouped(rows: DataFrame, stratum: Column) -> DataFrame:
         same = rows["lang"].eqNullSafe(groups["lang"]) & rows["source"].eqNullSafe(groups["source"])
@@ -171,8 +172,10 @@ def judge(docs: DataFrame) -> DataFrame:
 
     normal = grouped(normal, F.explode("strata"))
     # Two starting subsets: the rows nearest to the medians, and all rows.
-    quartiles = normal.groupBy("stratum").agg(
-        *(F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"q{i}") for i, x in enumerate(_X))
+    quartiles = measured(
+        normal.groupBy("stratum").agg(
+            *(F.percentile_approx(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"q{i}") for i, x in enumerate(_X))
+        )
     )
     off = reduce(
         Column.__add__,
@@ -180,19 +183,19 @@ def judge(docs: DataFrame) -> DataFrame:
     )
     near = F.when(off <= len(_X), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1)))
     starts = normal.join(quartiles, "stratum").select("stratum", *_X, F.explode(near).alias("start"))
-    estimate = settle(_estimate(starts, ["stratum", "start"]))
+    estimate = measured(_estimate(starts, ["stratum", "start"]))
     for _ in range(STEPS):
         placed = _distance(normal.select("stratum", *_X).join(estimate, "stratum"))
-        limits = settle(placed.groupBy("stratum", "start").agg(F.percentile_approx("far", F.lit(CORE), F.lit(1000)).alias("limit")))
+        limits = measured(placed.groupBy("stratum", "start").agg(F.percentile_approx("far", F.lit(CORE), F.lit(1000)).alias("limit")))
         core = placed.join(limits, ["stratum", "start"]).where("far <= limit")
-        estimate = settle(_estimate(core.select("stratum", "start", *_X), ["stratum", "start"]))
+        estimate = measured(_estimate(core.select("stratum", "start", *_X), ["stratum", "start"]))
     determinant = reduce(Column.__mul__, (F.col(f"d{i}") for i in range(len(_X))))
-    best = estimate.groupBy("stratum").agg(F.min_by(F.struct(*estimate.columns[1:]), determinant).alias("e")).select("stratum", "e.*")
+    best = measured(estimate.groupBy("stratum").agg(F.min_by(F.struct(*estimate.columns[1:]), determinant).alias("e")).select("stratum", "e.*"))
     scale = _distance(normal.select("stratum", *_X).join(best, "stratum")).groupBy("stratum").agg(
         F.greatest(F.percentile_approx("far", F.lit(0.5), F.lit(1000)) / _CHI_MEDIAN, F.lit(1.0)).alias("scale")
     )
-    best = settle(best.join(scale, "stratum"))
-    judged = _distance(grouped(measured, F.col("stratum")).join(best, "stratum", "left"))
+    best = measured(best.join(scale, "stratum"))
+    judged = _distance(grouped(rated, F.col("stratum")).join(best, "stratum", "left"))
     distance = F.when(~F.col("base_failed"), F.col("far") / F.col("scale"))
     return judged.select(
         "doc_id",
