@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 #: Tokens of a window, and how many of them may repeat earlier turns.
 BUDGET, HISTORY = 2048, 512
-#: Turn numbers handled together; windows and history do not cross the border.
+#: Turn numbers handled together; windows begin anew at the border, with the history before it.
 SECTION = 512
+#: Fewest tokens that a turn counts, by its markers.
+_LEAST_TOKENS = 8
 TURN_END = "<|end|>"
 #: Characters that control strings are made of, and what stands for them inside texts.
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ("[", "&lsq;"), ("]", "&rsq;"))
@@ -36,8 +38,12 @@ def unescape(text: Column) -> Column:
 
 
 def estimated_tokens(text: Column) -> Column:
-    """Tokens a turn will take, the markers included: one for every three bytes, and eight."""
-    return F.ceil(F.octet_length(text) / 3).cast("long") + 8
+    """Most tokens that a turn with its markers takes: one for three bytes of lower-case words, and one for every other byte.
+
+    Digits, capitals, signs and scripts other than Latin can take a token for each byte.
+    """
+    others = F.octet_length(F.regexp_replace(text, "[a-z ]+", ""))
+    return (others + F.ceil((F.octet_length(text) - others) / 3)).cast("long")
 
 
 def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
@@ -47,27 +53,29 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
     are new in the window, those before it repeated. ``loss`` lists the character
     spans (end exclusive) of new assistant texts. Turns are ordered by turn, role and
     text; null roles and texts are empty, repeated rows are turns of their own and
-    a null conv_id is a conversation. A turn over the budget gets a window of its own, which is then longer.
+    a null conv_id is a conversation. A turn over the budget gets a window of its own, behind the system turn, which is then longer.
     """
+    at = F.coalesce(F.floor(F.col("turn") / SECTION), F.lit(-(2**40)))
+    # The last turns of a section are history for the next one too.
+    carried = F.pmod("turn", F.lit(SECTION)) >= SECTION - history // _LEAST_TOKENS
+    sections = F.array(F.struct(at.alias("section"), F.lit(False).alias("old")), F.when(carried, F.struct((at + 1).alias("section"), F.lit(True).alias("old"))))
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    ).withColumns(
-        {
-            "section": F.coalesce(F.floor(F.col("turn") / SECTION), F.lit(-(2**40))),
-            "shown": F.concat(F.lit("<|"), escape(F.col("role")), F.lit("|>"), escape(F.col("text")), F.lit(TURN_END)),
-        }
-    )
+    ).withColumn("shown", F.concat(F.lit("<|"), escape(F.col("role")), F.lit("|>"), escape(F.col("text")), F.lit(TURN_END)))
     rows = rows.withColumn("tokens", estimated_tokens(F.col("shown")))
     order = F.struct("turn", "role", "text")
-    openings = rows.groupBy("conv_id").agg(F.min_by(F.struct("section", "role", "shown", "tokens"), order).alias("first"))
+    openings = rows.groupBy("conv_id").agg(F.min_by(F.struct("turn", "role", "shown", "tokens"), order).alias("first"))
+    rows = rows.select("*", F.inline(F.array_compact(sections)))
 
     inside = Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     summed = rows.withColumns({"upto": F.sum("tokens").over(inside), "n": F.row_number().over(inside)})
     turn = F.struct(
         "n",
+        "turn",
+        "old",
         "upto",
         (F.col("upto") - F.col("tokens")).alias("before"),
         "shown",
@@ -77,25 +85,30 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
     sections = summed.groupBy("conv_id", "section").agg(F.array_sort(F.collect_list(turn)).alias("t"))
     sections = sections.join(openings, sections["conv_id"].eqNullSafe(openings["conv_id"])).select(sections["*"], "first")
     return (
-        sections.withColumn("own", F.expr("first.role = 'system' AND first.section = section"))
+        sections.withColumn("n_old", F.expr("size(filter(t, x -> x.old))"))
+        .where("n_old < size(t)")
+        # Whether the section's turns include the system turn.
+        .withColumn("own", F.expr("first.role = 'system' AND first.turn <=> t[0].turn"))
         .withColumn("system", F.expr("if(first.role = 'system', first.shown, '')"))
         .withColumn("room", F.expr(f"{budget - history} - if(first.role = 'system', first.tokens, 0)"))
         # Numbers of the turns that begin a window: the first, and each that the prefix sum no longer admits.
         .withColumn(
             "starts",
             F.expr(
-                """aggregate(t, named_struct('base', 0L, 'starts', array(1)),
-                (a, x) -> if(x.n > 1 AND x.upto - a.base > room,
+                """aggregate(slice(t, n_old + 1, size(t)), named_struct('base', t[n_old].before, 'starts', array(n_old + 1)),
+                (a, x) -> if(x.n > n_old + 1 AND x.upto - a.base > room,
                   named_struct('base', x.before, 'starts', array_append(a.starts, x.n)), a), a -> a.starts)"""
             ),
         )
-        .select("conv_id", "section", "t", "own", "system", F.posexplode("starts").alias("window", "start"), "starts")
+        .select("conv_id", "section", "t", "own", "system", "room", F.posexplode("starts").alias("window", "start"), "starts")
         .withColumn("stop", F.expr("coalesce(get(starts, window + 1), size(t) + 1)"))
         .withColumn("new", F.expr("slice(t, start, stop - start)"))
         .withColumn(
             "repeated",
             F.expr(
-                f"""filter(slice(t, 1, start - 1), x -> x.before >= t[start - 1].before - {history}
+                # A long new turn leaves less room for history.
+                f"""filter(slice(t, 1, start - 1), x -> t[start - 1].before - x.before
+                  <= {history} - greatest(0, t[stop - 2].upto - t[start - 1].before - room)
                 AND NOT (own AND x.n = 1))"""
             ),
         )
