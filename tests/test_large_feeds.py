@@ -12,7 +12,9 @@ from casefeed import jobs
 # Jobs that return the joined rows themselves.
 RETURNED = ["daily_panel"]
 # Jobs that hand the joined rows to a writer: the writer's module and name.
-WRITTEN = {}
+WRITTEN = {
+    "csv_export": (jobs.W, "csv_export"),
+}
 
 
 @pytest.fixture(scope="module")
