@@ -14,6 +14,7 @@ RETURNED = ["daily_panel"]
 # Jobs that hand the joined rows to a writer: the writer's module and name.
 WRITTEN = {
     "csv_export": (jobs.W, "csv_export"),
+    "daily_panel_json": (jobs.W, "write_json_lines"),
 }
 
 
