@@ -10,7 +10,7 @@ import pytest
 from casefeed import jobs
 
 # Jobs that return the joined rows themselves.
-RETURNED = ["daily_panel"]
+RETURNED = ["daily_panel", "panel_checksums"]
 # Jobs that hand the joined rows to a writer: the writer's module and name.
 WRITTEN = {
     "csv_export": (jobs.W, "csv_export"),
