@@ -15,6 +15,7 @@ RETURNED = ["daily_panel", "panel_checksums"]
 WRITTEN = {
     "csv_export": (jobs.W, "csv_export"),
     "daily_panel_json": (jobs.W, "write_json_lines"),
+    "refresh_snapshot": (jobs.W, "refresh_snapshot"),
 }
 
 
