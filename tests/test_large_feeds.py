@@ -16,6 +16,7 @@ WRITTEN = {
     "csv_export": (jobs.W, "csv_export"),
     "daily_panel_json": (jobs.W, "write_json_lines"),
     "refresh_snapshot": (jobs.W, "refresh_snapshot"),
+    "incremental_panel": (jobs.V, "refresh_panel"),
 }
 
 
