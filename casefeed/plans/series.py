@@ -306,22 +306,25 @@ def downward_revisions(feed: WideFeed, feed_name: str) -> DataFrame:
 def zero_resets(feed: WideFeed) -> DataFrame:
     """Rows that fall back to zero after a positive total: first reset, last positive, stays zero."""
     days = feed.days
-    c = F.col("counts")
-    first_positive = F.array_position(F.transform(c, lambda v: v > 0), True)
 
-    def first_reset(p0: Column) -> Column:
+    def first_reset(c: Column, p0: Column) -> Column:
         resets = F.filter(F.sequence(F.lit(0), F.lit(days - 1)), lambda i: (p0 > 0) & (i + 1 > p0) & (F.get(c, i) == 0))
         return F.get(resets, 0)
 
-    per_row = feed.df.select(F.col("row_pos").alias("rec_row"), "counts", let(first_positive, first_reset).alias("reset_pos"))
-    found = per_row.filter(F.col("reset_pos").isNotNull())
-    pos = F.col("reset_pos")
-    return found.select(
-        "rec_row",
-        pos.cast("int").alias("reset_pos"),
-        F.try_element_at(F.filter(F.slice(c, 1, pos), lambda v: v > 0), F.lit(-1)).alias("last_positive"),
-        F.forall(F.slice(c, pos + 1, F.lit(days) - pos), lambda v: v.isNull() | (v == 0)).alias("stays_zero"),
-    )
+    def describe(c: Column, pos: Column) -> Column:
+        return F.struct(
+            pos.cast("int").alias("reset_pos"),
+            F.try_element_at(F.filter(F.slice(c, 1, pos), lambda v: v > 0), F.lit(-1)).alias("last_positive"),
+            F.forall(F.slice(c, pos + 1, F.lit(days) - pos), lambda v: v.isNull() | (v == 0)).alias("stays_zero"),
+        )
+
+    def reset(c: Column) -> Column:
+        first_positive = F.array_position(F.transform(c, lambda v: v > 0), True)
+        return let(let(first_positive, lambda p0: first_reset(c, p0)), lambda pos: F.when(pos.isNotNull(), describe(c, pos)))
+
+    # The series is bound once per row. A filter on the result would be moved to the scan and build the series anew for every day.
+    found = F.filter(F.array(let(F.col("counts"), reset)), lambda r: r.isNotNull())
+    return feed.df.select(F.col("row_pos").alias("rec_row"), F.inline(found))
 
 
 def stalled_series(feed: WideFeed) -> DataFrame:

@@ -66,3 +66,11 @@ def test_written_rows_are_joined_without_broadcast(spark, tables, monkeypatch, j
     monkeypatch.setattr(module, name, spy)
     getattr(jobs, job)(spark, tables)
     assert found and not any(found)
+
+
+
+def test_zero_resets_build_each_series_once(spark, tables):
+    df = jobs.zero_resets(spark, tables)
+    assert [tuple(r) for r in df.collect()] == [(2, 1, 2, True)]
+    # A filter at the scan would build the array of all days anew for each day.
+    assert not [line for line in plan(df) if "Filter" in line and "array(" in line]
