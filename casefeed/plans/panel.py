@@ -341,11 +341,11 @@ def matched_cells(confirmed: WideFeed, deaths: WideFeed | None, recovered: WideF
             value.cast("bigint").alias("R"),
         )
 
-    matched = cells(rows.join(rec, "key"), slots(main), slots(surplus), F.col("rec_row"), F.get("R", F.col("j")))
+    matched = cells(rows.join(large(rec), "key"), slots(main), slots(surplus), F.col("rec_row"), F.get("R", F.col("j")))
     known = rec.select("key").distinct().withColumn("known", F.lit(True))
     every = slots([[-1]] * days)
     alone = cells(
-        rows.join(known, "key", "left"),
+        rows.join(large(known), "key", "left"),
         F.when(F.col("known"), slots([[] if js else [-1] for js in main])).otherwise(every),
         F.when(F.col("known"), slots([[] if js else [-1] for js in surplus])).otherwise(every),
         F.lit(None),

@@ -10,7 +10,14 @@ import pytest
 from casefeed import jobs
 
 # Jobs that return the joined rows themselves.
-RETURNED = ["daily_panel", "panel_checksums", "weekly_location_totals", "country_daily_totals", "snapshot_changes"]
+RETURNED = [
+    "daily_panel",
+    "panel_checksums",
+    "weekly_location_totals",
+    "country_daily_totals",
+    "snapshot_changes",
+    "recovered_join",
+]
 # Jobs that hand the joined rows to a writer: the writer's module and name.
 WRITTEN = {
     "csv_export": (jobs.W, "csv_export"),
