@@ -17,6 +17,7 @@ RETURNED = [
     "country_daily_totals",
     "snapshot_changes",
     "recovered_join",
+    "active_cases",
 ]
 # Jobs that hand the joined rows to a writer: the writer's module and name.
 WRITTEN = {
