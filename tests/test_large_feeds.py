@@ -18,6 +18,7 @@ RETURNED = [
     "snapshot_changes",
     "recovered_join",
     "active_cases",
+    "cumulative_panel",
 ]
 # Jobs that hand the joined rows to a writer: the writer's module and name.
 WRITTEN = {
