@@ -19,6 +19,7 @@ RETURNED = [
     "recovered_join",
     "active_cases",
     "cumulative_panel",
+    "reports_vs_snapshot",
 ]
 # Jobs that hand the joined rows to a writer: the writer's module and name.
 WRITTEN = {
