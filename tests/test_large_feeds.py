@@ -78,7 +78,6 @@ def test_written_rows_are_joined_without_broadcast(spark, tables, monkeypatch, j
     assert found and not any(found)
 
 
-
 def test_zero_resets_build_each_series_once(spark, tables):
     df = jobs.zero_resets(spark, tables)
     assert [tuple(r) for r in df.collect()] == [(2, 1, 2, True)]
