@@ -25,8 +25,8 @@ from casefeed.session import settle
 
 #: Phrases never run across these characters.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
-#: Bytes of text whose phrases one hash partition answers for.
-_PARTITION_BYTES = 64 << 20
+#: Bytes of text whose phrases one hash partition answers for. A task is handed their counts in one piece.
+_PARTITION_BYTES = 16 << 20
 #: Bytes of text taken at a time.
 _SLICE_BYTES = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)

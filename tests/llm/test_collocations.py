@@ -7,9 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from casefeed.llm.collocations import collocations
-from casefeed.llm.frequent import Summary
+from casefeed.llm.frequent import Summary, counters_in
 
 
 def brute_force(rows: list[tuple], longest: int, least: int, best: int) -> list[tuple]:
@@ -90,3 +91,17 @@ def test_frequent_keys_survive_a_full_summary():
     assert len(held) <= summary.capacity and 0 < summary.lost < 10
     for key in np.flatnonzero(counts >= 10).tolist():
         assert counts[key] - summary.lost <= held[key] <= counts[key]
+
+
+def test_counters_of_a_partition_are_read_in_place():
+    # A batch may hold a whole hash partition, so a copy of its keys would double what a task needs.
+    keys = [np.arange(5, dtype=np.uint32), np.arange(7, 9, dtype=np.uint32)]
+    counts = [np.arange(1, 6, dtype=np.uint8), np.array([10, 3], dtype=np.uint8)]
+    batch = pa.record_batch(
+        [pa.array([3, 4], pa.int32()), *(pa.array([x.tobytes() for x in column], pa.binary()) for column in (keys, counts))],
+        ["bucket", "keys", "counts"],
+    )
+    held = np.frombuffer(batch.column(1).buffers()[2], dtype=np.uint8)
+    rows = list(counters_in(batch, np.dtype(np.uint8)))
+    assert [(b, k.tolist(), c.tolist()) for b, k, c in rows] == [(3, [0, 1, 2, 3, 4], [1, 2, 3, 4, 5]), (4, [7, 8], [10, 3])]
+    assert all(np.shares_memory(k, held) for _, k, _ in rows)
