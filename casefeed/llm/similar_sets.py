@@ -39,6 +39,9 @@ _MOST_FREQUENT = 500_000
 _BLOCK = 32
 #: Bytes of text whose n-grams make one fragment, at most.
 _FRAGMENT_BYTES = 48 << 20
+#: Bytes of text whose words are found at a time, and n-grams that are then dealt together.
+_SLICE_BYTES = 1 << 20
+_DEALT = 3 << 18
 #: Parts in which the overlap of a pair is counted.
 _PARTS = 4
 _BITS = 24
@@ -96,11 +99,16 @@ def _cut(fragments: int):
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_pylist()
-            for first, data, offsets in text_slices(batch.column(1)):
+            ids, sets, n = batch.column(0).to_pylist(), [], 0
+            for _, data, offsets in text_slices(batch.column(1), _SLICE_BYTES):
                 hashes, bounds = shingle_hashes(find_words(data, offsets), WIDTH)
-                sets = [np.unique(hashes[a:b]) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
-                yield _batch(deal(ids[first : first + len(sets)], sets), names)
+                sets += [np.unique(hashes[a:b]) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
+                n += len(hashes)
+                if n >= _DEALT:
+                    yield _batch(deal(ids[: len(sets)], sets), names)
+                    ids, sets, n = ids[len(sets) :], [], 0
+            if sets:
+                yield _batch(deal(ids, sets), names)
 
     def deal(ids: list, sets: list[np.ndarray]) -> list[tuple]:
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
@@ -161,18 +169,25 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     join = lambda lists: [np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*lists) if lists else ([], []))]
     owner, grams = single.merged()
     times, more = join(several)
+    more, where = np.unique(more, return_inverse=True)
+    times = np.bincount(where, times, len(more)).astype(np.int64)
     starts, lengths = _runs(grams)
     if len(starts):
         differ = np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts)
-        known = np.unique(more)
-        differ |= np.isin(grams[starts], known)
+        if len(more):
+            at = np.minimum(np.searchsorted(more, grams[starts]), len(more) - 1)
+            known = more[at] == grams[starts]
+            times[at[known]] += lengths[known]
+            differ |= known
+        else:
+            known = np.zeros(len(starts), dtype=bool)
         keep = np.repeat(differ, lengths)
         yield _batch(shared(owner[keep], grams[keep]), names)
-    both, where = np.unique(np.concatenate([grams[starts], more]), return_inverse=True)
-    held = np.bincount(where, np.concatenate([lengths, times]), len(both)).astype(np.int64)
-    common = held >= _FREQUENT
+        frequent = ~known & (lengths >= _FREQUENT)
+        more, times = np.concatenate([more, grams[starts[frequent]]]), np.concatenate([times, lengths[frequent]])
+    common = times >= _FREQUENT
     if common.any():
-        yield _batch([(_COMMON, None, both[common], held[common])], names)
+        yield _batch([(_COMMON, None, more[common], times[common])], names)
 
 
 def _rows(table: DataFrame, kind: int, columns: dict[str, str]) -> DataFrame:
